@@ -7,19 +7,28 @@ visible to every executor, unlike a machine-local temporary directory.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder, or raise when none is set."""
+    """Return the cluster's shared checkpoint folder.
+
+    Raises when a cluster session has none; a local-mode session without one
+    gets a fresh temporary folder.
+    """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if path:
             spark.sparkContext.setCheckpointDir(path)
             path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its local disk is the only "shared" folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fundlens-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"

@@ -68,6 +68,26 @@ VOLATILITY_PERIOD = 21
 TRADING_DAYS_PER_YEAR = 252
 HISTORY_MONTHS = 12
 
+# Where each indicator sits on a fund page: element paths below the second div
+# child of the element with id "main-2"; the text is that of the first
+# descendant whose class list holds "value".
+PAGE_ANCHOR_ID = "main-2"
+PAGE_CONTAINER = "div[2]"
+VALUE_CLASS = "value"
+LOCATORS = {
+    "price": "div[1]/div[1]/div/div[1]",
+    "dividend_yield": "div[1]/div[4]/div/div[1]",
+    "return_12m": "div[1]/div[5]/div/div[1]",
+    "book_value_per_share": "div[5]/div/div[1]",
+    "price_to_book": "div[5]/div/div[2]",
+    "cash": "div[5]/div/div[3]",
+    "dy_cagr": "div[5]/div/div[4]",
+    "value_cagr": "div[5]/div/div[5]",
+    "holders": "div[5]/div/div[6]",
+    "avg_income_24m": "div[6]/div/div/div[1]",
+    "avg_daily_liquidity": "div[6]/div/div/div[3]",
+}
+
 # Page addresses are base/category/symbol.
 PAGE_BASE_URL = "https://funds.example/"
 EXCHANGE_SUFFIX = ".SA"
