@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from fundlens.operators import pages as P
 from fundlens.operators import ranking
 from fundlens.operators.cleaning import coerce_columns as type_columns
-from fundlens.operators.latest import latest_per_key
 from fundlens.operators.screening import range_screen
 from fundlens.runtime import cut_lineage, new_work_dir
 from fundlens.settings import CRAWL_RUN_DATE, CRITERIA, INDICATORS, RANKING_LIMIT, SCREEN_BOUNDS
@@ -57,21 +56,15 @@ def raw_snapshot_sink(spark: SparkSession, tables_dir: str, snapshot_dir: str |
     return spark.read.parquet(path).select(*RAW_COLUMNS)
 
 
-def complete_page_texts(pages: DataFrame) -> DataFrame:
-    """Texts of usable fund pages whose eleven indicators are all present, keyed by fund."""
+def fund_keys() -> dict:
+    """(category, symbol) of a fund page address, NULL for any other address."""
     category, symbol = P.url_parts(F.col("url"))
-    candidates = P.usable(pages).select("page_id", "url", "fetched_at", "html").where(category.isNotNull())
-    texts = P.extract_texts(candidates)
-    category, symbol = P.url_parts(F.col("url"))
-    return texts.where(P.all_present()).select(
-        symbol.alias("symbol"), category.alias("category"), *INDICATORS, "fetched_at", "page_id"
-    )
+    return {"category": category, "symbol": symbol}
 
 
 def pages_to_raw_snapshot(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Latest complete page per fund from the whole crawl store, written as the raw table."""
-    texts = complete_page_texts(read_fund_pages(spark, tables_dir))
-    latest = latest_per_key(texts, ["category", "symbol"], P.PAGE_ORDER, [*INDICATORS, "fetched_at", "page_id"])
+    latest = P.latest_complete_texts(read_fund_pages(spark, tables_dir), fund_keys())
     out = latest.select("symbol", "category", *INDICATORS, "fetched_at", "page_id")
     path = snapshot_dir or new_work_dir(spark, "raw_indicators")
     sinks.write_snapshot(out, path)
@@ -179,8 +172,8 @@ def page_indicator_history(
 
     Written partitioned by fetch_day; a rerun replaces only the days it produces.
     """
-    texts = complete_page_texts(read_fund_pages(spark, tables_dir)).withColumn("fetch_day", F.to_date("fetched_at"))
-    latest = latest_per_key(texts, ["category", "symbol", "fetch_day"], P.PAGE_ORDER, ["page_id", "fetched_at", *INDICATORS])
+    keys = dict(fund_keys(), fetch_day=F.to_date("fetched_at"))
+    latest = P.latest_complete_texts(read_fund_pages(spark, tables_dir), keys)
     typed = type_columns(latest).select("category", "symbol", "fetch_day", "page_id", *INDICATORS)
     path = history_dir or new_work_dir(spark, "page_indicator_history")
     sinks.write_partitions(typed, path, "fetch_day")

@@ -62,7 +62,9 @@ def curate_bars(deliveries: DataFrame) -> DataFrame:
 
 
 def write_bar_ledger(ledger: DataFrame, root: str) -> None:
-    ledger.select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode("overwrite").partitionBy("trade_date").parquet(root)
+    """Replace the whole ledger, one file per trade date."""
+    columns = [f.name for f in LEDGER_SCHEMA.fields]
+    ledger.select(*columns).repartition("trade_date").write.mode("overwrite").partitionBy("trade_date").parquet(root)
 
 
 def merge_bar_deliveries(spark: SparkSession, deliveries: DataFrame, root: str) -> None:

@@ -49,8 +49,11 @@ def write_partitions(
     ``empty_values`` names partitions that must exist but hold no row; each is
     replaced by an empty folder.
     """
+    # Cluster rows by partition first: one file per partition instead of one
+    # per task and partition. Each partition is one day or run of keyed rows.
     (
-        df.write.mode("overwrite")
+        df.repartition(column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(root)
