@@ -317,6 +317,22 @@ def _report(counted: str) -> str:
 SETUP_REPORT = _report(_WITH_AVERAGES)
 SETUP_REPORT_FULL_HISTORY = _report(_COMPLETE)
 SIGNAL_HISTORY = _SIG_EXP + "SELECT symbol, trade_date, larry_williams, ma_crossover FROM sig"
+_FORWARD = (
+    _SIG_EXP.rstrip("\n")
+    + ",\nfw AS (SELECT symbol, trade_date, close, larry_williams, ma_crossover, "
+    "CASE WHEN close <> 0 AND lead(close, 5) OVER w <> 0 THEN lead(close, 5) OVER w / close - 1 END AS ret_5, "
+    "CASE WHEN close <> 0 AND lead(close, 21) OVER w <> 0 THEN lead(close, 21) OVER w / close - 1 END AS ret_21 "
+    "FROM sig WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)),\n"
+    "ev AS (SELECT symbol, trade_date, 'larry_williams' AS setup, close, ret_5, ret_21 FROM fw WHERE larry_williams "
+    "UNION ALL SELECT symbol, trade_date, 'ma_crossover', close, ret_5, ret_21 FROM fw WHERE ma_crossover)\n"
+)
+SIGNAL_FORWARD_RETURNS = _FORWARD + "SELECT * FROM ev"
+SIGNAL_HIT_RATES = (
+    _FORWARD
+    + "SELECT setup, count(*) AS signals, count(DISTINCT symbol) AS symbols, avg(ret_5) AS mean_ret_5, "
+    "avg(ret_21) AS mean_ret_21, avg(CASE WHEN ret_5 IS NOT NULL THEN CAST(ret_5 > 0 AS DOUBLE) END) AS up_share_5, "
+    "avg(CASE WHEN ret_21 IS NOT NULL THEN CAST(ret_21 > 0 AS DOUBLE) END) AS up_share_21 FROM ev GROUP BY setup"
+)
 SHORTLIST_SIGNALS = (
     f"WITH r AS ({SCREEN_FUNDAMENTALS}),\nrep AS ({SETUP_REPORT})\n"
     "SELECT r.*, rep.larry_williams, rep.ma_crossover, rep.annual_volatility FROM r LEFT JOIN rep USING (symbol)"
@@ -392,6 +408,8 @@ BY_QUERY = {
     "setup_report_full_history": SETUP_REPORT_FULL_HISTORY,
     "signal_history": SIGNAL_HISTORY,
     "shortlist_signals": SHORTLIST_SIGNALS,
+    "signal_forward_returns": SIGNAL_FORWARD_RETURNS,
+    "signal_hit_rates": SIGNAL_HIT_RATES,
     "bars_curate": BARS_CURATE,
     "bars_upsert": BARS_CURATE,
     "bars_stream_upsert": BARS_CURATE,

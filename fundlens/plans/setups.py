@@ -255,3 +255,20 @@ def bars_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("deliveries") - F.col("_distinct")).cast("bigint").alias("resent"),
         F.col("empty").cast("bigint"),
     )
+
+
+def signal_hit_rates(spark: SparkSession, tables_dir: str, as_of: dt.date = PRICE_AS_OF) -> DataFrame:
+    """Per setup over the trailing year: signals fired, mean forward returns, share that rose.
+
+    Summarises ``signal_forward_returns``; a return that is NULL (beyond the
+    window or a missing price) is left out of its mean and share.
+    """
+    events = signal_forward_returns(spark, tables_dir, as_of)
+    return events.groupBy("setup").agg(
+        F.count(F.lit(1)).alias("signals"),
+        F.countDistinct("symbol").alias("symbols"),
+        F.avg("ret_5").alias("mean_ret_5"),
+        F.avg("ret_21").alias("mean_ret_21"),
+        F.avg(F.when(F.col("ret_5").isNotNull(), (F.col("ret_5") > 0).cast("double"))).alias("up_share_5"),
+        F.avg(F.when(F.col("ret_21").isNotNull(), (F.col("ret_21") > 0).cast("double"))).alias("up_share_21"),
+    )

@@ -51,6 +51,8 @@ JOBS = {
     "setup_report_full_history": setups.setup_report_full_history,
     "signal_history": setups.signal_history,
     "shortlist_signals": setups.shortlist_signals,
+    "signal_forward_returns": setups.signal_forward_returns,
+    "signal_hit_rates": setups.signal_hit_rates,
     "bars_curate": curation.bars_curate,
     "universe_scan": crawl.universe_scan,
     "universe_pages": crawl.universe_pages,
