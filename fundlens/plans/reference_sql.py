@@ -367,6 +367,64 @@ CRAWL_HEALTH = (
     "FROM fund_pages GROUP BY ALL"
 )
 
+RANK_CHANGES = (
+    f"WITH b AS ({_BACKFILL}),\n"
+    "d AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev_date FROM (SELECT DISTINCT run_date FROM fund_snapshots)),\n"
+    "steps AS (SELECT * FROM d WHERE prev_date IS NOT NULL),\n"
+    "now AS (SELECT s.run_date, s.prev_date, b.category, b.symbol, b.rank FROM steps s JOIN b ON b.run_date = s.run_date),\n"
+    "bef AS (SELECT s.run_date, s.prev_date, b.category, b.symbol, b.rank FROM steps s JOIN b ON b.run_date = s.prev_date)\n"
+    "SELECT COALESCE(now.run_date, bef.run_date) AS run_date, COALESCE(now.category, bef.category) AS category, "
+    "COALESCE(now.symbol, bef.symbol) AS symbol, now.rank AS rank_now, bef.rank AS rank_before, "
+    "CASE WHEN bef.rank IS NULL THEN 'entered' WHEN now.rank IS NULL THEN 'left' ELSE 'stayed' END AS change "
+    "FROM now FULL OUTER JOIN bef ON now.run_date = bef.run_date AND now.category = bef.category AND now.symbol = bef.symbol"
+)
+
+BARS_QUALITY = (
+    f"WITH b AS (SELECT symbol, trade_date, {_NANLESS}, volume, ingested_at, bar_id FROM price_bars),\n"
+    "cal AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS pos FROM (SELECT DISTINCT trade_date FROM b)),\n"
+    "combos AS (SELECT symbol, trade_date, count(*) AS n FROM b GROUP BY symbol, trade_date, open, high, low, close, volume),\n"
+    "pairs AS (SELECT symbol, trade_date, count(*) AS combos, sum(n) AS rows FROM combos GROUP BY symbol, trade_date),\n"
+    "chosen AS (SELECT symbol, trade_date, close IS NULL AS empty FROM b "
+    "QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ingested_at DESC, bar_id DESC) = 1),\n"
+    "per AS (SELECT p.symbol, min(p.trade_date) AS first_day, max(p.trade_date) AS last_day, sum(p.rows) AS deliveries, "
+    "count(*) AS pairs, count(*) FILTER (WHERE p.combos > 1) AS corrected, sum(p.combos) AS distinct_rows, "
+    "count(*) FILTER (WHERE c.empty) AS empty FROM pairs p JOIN chosen c USING (symbol, trade_date) GROUP BY p.symbol)\n"
+    "SELECT per.symbol, first_day, last_day, CAST(c1.pos - c0.pos + 1 - pairs AS BIGINT) AS missing_days, "
+    "CAST(deliveries AS BIGINT) AS deliveries, pairs, corrected, CAST(deliveries - distinct_rows AS BIGINT) AS resent, empty "
+    "FROM per JOIN cal c0 ON c0.trade_date = per.first_day JOIN cal c1 ON c1.trade_date = per.last_day"
+)
+
+EWMA_FULL_HISTORY = (
+    "WITH d AS (SELECT symbol, trade_date, CASE WHEN isnan(close) THEN NULL ELSE close END AS close FROM price_bars "
+    "QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ingested_at DESC, bar_id DESC) = 1),\n"
+    "cal AS (SELECT DISTINCT trade_date FROM d),\n"
+    "starts AS (SELECT symbol, min(trade_date) AS first_day FROM d GROUP BY symbol),\n"
+    "grid AS (SELECT s.symbol, c.trade_date FROM starts s JOIN cal c ON c.trade_date >= s.first_day),\n"
+    "rows AS (SELECT g.symbol, g.trade_date, d.close FROM grid g LEFT JOIN d USING (symbol, trade_date)),\n"
+    "idx AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS i FROM rows)\n"
+    f"SELECT symbol, trade_date, close, {_ema(9)} AS ema_9, {_ema(21)} AS ema_21 FROM idx"
+)
+
+_PANEL_LONG = (
+    "long AS (SELECT trade_date, split_part(col, '__', 1) AS field, "
+    "regexp_replace(split_part(col, '__', 2), '_SA$', '.SA') AS symbol, CASE WHEN isnan(v) THEN NULL ELSE v END AS v "
+    "FROM (UNPIVOT quote_panel ON COLUMNS(* EXCLUDE (trade_date)) INTO NAME col VALUE v)),\n"
+    "syms AS (SELECT DISTINCT symbol FROM long),\n"
+    "dates AS (SELECT trade_date FROM quote_panel),\n"
+    "panel AS (SELECT s.symbol, d.trade_date, "
+    "max(v) FILTER (WHERE field = 'open') AS open, max(v) FILTER (WHERE field = 'high') AS high, "
+    "max(v) FILTER (WHERE field = 'low') AS low, max(v) FILTER (WHERE field = 'close') AS close, "
+    "TRY_CAST(trunc(max(v) FILTER (WHERE field = 'volume')) AS BIGINT) AS volume "
+    "FROM syms s CROSS JOIN dates d LEFT JOIN long l ON l.symbol = s.symbol AND l.trade_date = d.trade_date "
+    "GROUP BY s.symbol, d.trade_date)"
+)
+PANEL_TO_BARS = f"WITH {_PANEL_LONG}\nSELECT symbol, trade_date, open, high, low, close, volume FROM panel"
+PANEL_SETUP_REPORT = _report(_WITH_AVERAGES).replace(
+    f"WITH {_ALIGNED_CTE}",
+    f"WITH {_PANEL_LONG},\naligned AS (SELECT * FROM panel WHERE trade_date > {_AS_OF_LO} AND trade_date <= {_AS_OF_HI})",
+    1,
+)
+
 BY_QUERY = {
     "clean_locale_columns": CLEAN_LOCALE_COLUMNS,
     "clean_locale_columns_scaled": CLEAN_LOCALE_COLUMNS_SCALED,
@@ -416,4 +474,9 @@ BY_QUERY = {
     "universe_scan": UNIVERSE_SCAN,
     "universe_pages": UNIVERSE_PAGES,
     "crawl_health": CRAWL_HEALTH,
+    "rank_changes": RANK_CHANGES,
+    "bars_quality": BARS_QUALITY,
+    "ewma_full_history": EWMA_FULL_HISTORY,
+    "panel_to_bars": PANEL_TO_BARS,
+    "panel_setup_report": PANEL_SETUP_REPORT,
 }
