@@ -46,14 +46,32 @@ def strip_suffix(symbol: Column, suffix: str = EXCHANGE_SUFFIX) -> Column:
     return F.regexp_replace(symbol, re.escape(suffix) + "$", "")
 
 
+def calendar_grid(starts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """(symbol, trade_date) for every calendar date from each symbol's ``first_day`` on.
+
+    Each symbol expands to the days from its ``first_day`` to the last calendar
+    date, and an equi-join on the date keeps the trading days. The calendar has
+    at most one row per day of the stored span (about 365 per year, so a century
+    of history stays under 40k rows), so it is broadcast; the last date reaches
+    the grid as a scalar subquery.
+    """
+    last_day = calendar.agg(F.max("trade_date")).scalar()
+    days = starts.select(
+        "symbol", F.explode(F.sequence(F.col("first_day"), last_day)).alias("trade_date")
+    )
+    return days.join(F.broadcast(calendar), "trade_date").select("symbol", "trade_date")
+
+
 def align_calendar(window_bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Every symbol gets one row per calendar date, NULL prices where it has no bar.
 
-    The calendar is the set of dates some symbol traded in the window; it holds
-    at most one row per day of the window, so it is broadcast to the grid.
+    The calendar is the set of dates some symbol traded in the window; every
+    symbol is laid over all of it, from the first calendar date on.
     """
     calendar = window_bars.select("trade_date").distinct()
-    grid = symbols.select("symbol").distinct().crossJoin(F.broadcast(calendar))
+    first_day = calendar.agg(F.min("trade_date")).scalar()
+    starts = symbols.select("symbol").distinct().select("symbol", first_day.alias("first_day"))
+    grid = calendar_grid(starts, calendar)
     return grid.join(window_bars, list(BAR_KEYS), "left").select(
         "symbol", "trade_date", "open", "high", "low", "close", "volume"
     )

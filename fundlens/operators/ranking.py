@@ -7,8 +7,9 @@ By default the raw values are scored and directions are ignored, as the shipped
 ranking does; ``normalize=True`` first scales benefit criteria by their maximum
 and cost criteria by their minimum.
 
-Statistics are one aggregate per group. Without groups that is a single row,
-broadcast to every task, so the plan never gathers the rows themselves.
+Statistics are one aggregate per group, joined back on the group keys. Without
+groups they are scalar subqueries over one partial-then-final aggregate, so the
+plan never gathers the rows themselves.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ def _attach(df: DataFrame, stats: DataFrame, group_by: Sequence[str]) -> DataFra
     if group_by:
         # One row per group; Spark sizes it at run time and broadcasts it when small.
         return df.join(stats, list(group_by), "left")
-    # A single row: broadcast with a size bound of one.
-    return df.crossJoin(F.broadcast(stats))
+    # A single row: each statistic becomes a scalar subquery. Spark merges them
+    # into one aggregate job and inlines the values, so no join is planned.
+    return df.select("*", *[stats.select(c).scalar().alias(c) for c in stats.columns])
 
 
 def normalize_criteria(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fundlens.operators import bars as B
 from fundlens.operators import signals as S
+from fundlens.operators.latest import global_row_number
 from fundlens.operators.averages import log_return_expr, rolling_volatility_expr, with_ewma, with_sma, annual_volatility_agg
 from fundlens.plans.fundamentals import screen_fundamentals
 from fundlens.settings import CROSSOVER, LARRY_WILLIAMS, PRICE_AS_OF, VOLATILITY_PERIOD
@@ -80,14 +81,12 @@ def ewma_full_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exponential averages over each symbol's whole stored history.
 
     Every symbol is padded to the dates of the whole table from its first bar
-    onward. The calendar has one row per trading day, so it is broadcast.
+    onward.
     """
     bars = B.latest_deliveries(read_price_bars(spark, tables_dir)).select("symbol", "trade_date", "close")
-    calendar = bars.select(F.col("trade_date").alias("day")).distinct()
+    calendar = bars.select("trade_date").distinct()
     starts = bars.groupBy("symbol").agg(F.min("trade_date").alias("first_day"))
-    grid = starts.join(F.broadcast(calendar), F.col("day") >= F.col("first_day")).select(
-        "symbol", F.col("day").alias("trade_date")
-    )
+    grid = B.calendar_grid(starts, calendar)
     rows = grid.join(bars, ["symbol", "trade_date"], "left")
     return with_ewma(rows, [9, 21])
 
@@ -241,12 +240,11 @@ def bars_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("_combos").alias("_distinct"),
         F.count_if("_empty").alias("empty"),
     )
-    # Calendar position of each trading day; one row per day, so it is broadcast.
-    calendar = bars.select("trade_date").distinct().select(
-        "trade_date", F.row_number().over(Window.orderBy("trade_date")).alias("_pos")
-    )
-    first = calendar.select(F.col("trade_date").alias("first_day"), F.col("_pos").alias("_p0"))
-    last = calendar.select(F.col("trade_date").alias("last_day"), F.col("_pos").alias("_p1"))
+    # Calendar position of each trading day, numbered without gathering the
+    # dates into one task; one row per day of the span, so it is broadcast.
+    calendar = global_row_number(bars.select("trade_date").distinct(), [F.col("trade_date")], "_day_no")
+    first = calendar.select(F.col("trade_date").alias("first_day"), F.col("_day_no").alias("_p0"))
+    last = calendar.select(F.col("trade_date").alias("last_day"), F.col("_day_no").alias("_p1"))
     joined = per_symbol.join(F.broadcast(first), "first_day").join(F.broadcast(last), "last_day")
     return joined.select(
         "symbol", "first_day", "last_day",
