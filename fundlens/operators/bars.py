@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.operators.latest import latest_per_key
@@ -62,6 +62,26 @@ def calendar_grid(starts: DataFrame, calendar: DataFrame) -> DataFrame:
     return days.join(F.broadcast(calendar), "trade_date").select("symbol", "trade_date")
 
 
+def pad_to_grid(bars: DataFrame, grid: DataFrame) -> DataFrame:
+    """``grid`` left-joined with ``bars`` on (symbol, trade_date), as one exchange by symbol.
+
+    ``bars`` must hold one row per key, every key also in ``grid``. Both go
+    through a single hash exchange on symbol, and a padding row is dropped when
+    a bar of the same day sorts just before it. Later per-symbol windows reuse
+    that partitioning and sort, so the padding costs no extra shuffle or join.
+    """
+    values = [c for c in bars.columns if c not in BAR_KEYS]
+    types = dict(bars.dtypes)
+    padding = grid.select(
+        "symbol", "trade_date", *[F.lit(None).cast(types[c]).alias(c) for c in values], F.lit(True).alias("_pad")
+    )
+    rows = bars.select("symbol", "trade_date", *values, F.lit(False).alias("_pad")).unionByName(padding)
+    prev_day = F.lag("trade_date").over(Window.partitionBy("symbol").orderBy("trade_date", "_pad"))
+    marked = rows.withColumn("_prev_day", prev_day)
+    keep = ~F.col("_pad") | F.col("_prev_day").isNull() | (F.col("_prev_day") != F.col("trade_date"))
+    return marked.where(keep).select("symbol", "trade_date", *values)
+
+
 def align_calendar(window_bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Every symbol gets one row per calendar date, NULL prices where it has no bar.
 
@@ -71,10 +91,8 @@ def align_calendar(window_bars: DataFrame, symbols: DataFrame) -> DataFrame:
     calendar = window_bars.select("trade_date").distinct()
     first_day = calendar.agg(F.min("trade_date")).scalar()
     starts = symbols.select("symbol").distinct().select("symbol", first_day.alias("first_day"))
-    grid = calendar_grid(starts, calendar)
-    return grid.join(window_bars, list(BAR_KEYS), "left").select(
-        "symbol", "trade_date", "open", "high", "low", "close", "volume"
-    )
+    prices = window_bars.select("symbol", "trade_date", "open", "high", "low", "close", "volume")
+    return pad_to_grid(prices, calendar_grid(starts, calendar))
 
 
 def aligned_window(bars: DataFrame, as_of: dt.date, months: int = HISTORY_MONTHS) -> DataFrame:

@@ -86,8 +86,7 @@ def ewma_full_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = B.latest_deliveries(read_price_bars(spark, tables_dir)).select("symbol", "trade_date", "close")
     calendar = bars.select("trade_date").distinct()
     starts = bars.groupBy("symbol").agg(F.min("trade_date").alias("first_day"))
-    grid = B.calendar_grid(starts, calendar)
-    rows = grid.join(bars, ["symbol", "trade_date"], "left")
+    rows = B.pad_to_grid(bars, B.calendar_grid(starts, calendar))
     return with_ewma(rows, [9, 21])
 
 

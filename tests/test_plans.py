@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from fundlens.plans import crawl, fundamentals, setups
@@ -57,9 +59,24 @@ def test_per_group_limit_runs_before_the_shuffle(spark, sf_small):
 
 
 def test_symbol_windows_need_no_extra_shuffle(spark, sf_small):
-    """One shuffle each for distinct symbols, calendar dates and delivery dedup; none for the windows."""
-    text = plan(setups.setup_report(spark, sf_small))
-    assert text.count("Exchange hashpartitioning") <= 3
+    """With no automatic broadcasts, as for large tables: one shuffle each for
+    distinct symbols, calendar dates and delivery dedup, plus a single exchange
+    by symbol that pads to the calendar and feeds every window; no join sort."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        text = plan(setups.setup_report(spark, sf_small))
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert text.count("Exchange hashpartitioning") == 4
+    assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, \d+\)", text)) == 2
+    assert "SortMergeJoin" not in text
     assert "Window" in text
 
 
