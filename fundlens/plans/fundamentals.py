@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fundlens.operators import ranking
 from fundlens.operators.cleaning import clean_locale_columns as clean_columns
 from fundlens.operators.cleaning import coerce_columns as type_columns
-from fundlens.operators.latest import latest_per_key
+from fundlens.operators.latest import global_row_number, latest_per_key
 from fundlens.operators.screening import range_screen as apply_screen
 from fundlens.operators.screening import screen_funnel_counts
 from fundlens.settings import CRITERIA, INDICATORS, RANKING_LIMIT, SCREEN_BOUNDS, SNAPSHOT_RUN_DATE
@@ -209,14 +209,21 @@ def top10_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Funds entering, leaving or staying in the top ten from one run to the next."""
-    ranked = backfill_rankings(spark, tables_dir).select("run_date", "category", "symbol", "rank")
-    # One row per run date with the date before it; the window sees dates only.
+def run_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(run_date, prev_date) for every run date that has an earlier one.
+
+    The window sees the distinct run dates only, one row per weekly run.
+    """
     dates = read_fund_snapshots(spark, tables_dir).select("run_date").distinct()
-    steps = dates.select(
+    return dates.select(
         "run_date", F.lag("run_date").over(Window.orderBy("run_date")).alias("prev_date")
     ).where(F.col("prev_date").isNotNull())
+
+
+def rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funds entering, leaving or staying in the top ten from one run to the next."""
+    ranked = backfill_rankings(spark, tables_dir).select("run_date", "category", "symbol", "rank")
+    steps = run_steps(spark, tables_dir)
     now = ranked.join(steps, "run_date").select(
         "run_date", "prev_date", "category", "symbol", F.col("rank").alias("rank_now")
     )
@@ -237,6 +244,64 @@ def rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("run_date", "category", "symbol", "rank_now", "rank_before", change.alias("change"))
 
 
+def shortlist_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date, how much of the top ten is new against the run before.
+
+    ``ranked`` is the size of the current top ten; ``turnover`` is the share of
+    it that entered (NULL when nothing is ranked); ``mean_rank_move`` is the
+    mean absolute rank change of the funds that stayed (NULL when none did).
+    Every run date after the first has a row, with zero counts if both lists
+    are empty.
+    """
+    changes = rank_changes(spark, tables_dir)
+    kind = F.col("change")
+    counts = changes.groupBy("run_date").agg(
+        F.count("rank_now").alias("ranked"),
+        F.count_if(kind == "entered").alias("entered"),
+        F.count_if(kind == "left").alias("left"),
+        F.count_if(kind == "stayed").alias("stayed"),
+        F.avg(F.when(kind == "stayed", F.abs(F.col("rank_now") - F.col("rank_before")))).alias("mean_rank_move"),
+    )
+    joined = run_steps(spark, tables_dir).join(counts, "run_date", "left")
+    filled = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("ranked", "entered", "left", "stayed")}
+    return joined.select(
+        "run_date", "prev_date",
+        *[v.alias(c) for c, v in filled.items()],
+        F.try_divide(filled["entered"].cast("double"), filled["ranked"]).alias("turnover"),
+        "mean_rank_move",
+    )
+
+
+def ranking_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unbroken stay of a fund in the weekly top ten.
+
+    A spell is a maximal run of consecutive run dates (consecutive among all
+    run dates, whatever their spacing) on which the fund is ranked: its first
+    and last date, the number of runs, the days it spans, and its best and mean
+    rank. Run dates are numbered without gathering them into one task; per-fund
+    windows hold at most one row per run date.
+    """
+    ranked = backfill_rankings(spark, tables_dir).select("run_date", *KEYS, "rank")
+    dates = read_fund_snapshots(spark, tables_dir).select("run_date").distinct()
+    numbered = global_row_number(dates, [F.col("run_date")], "_run_no")
+    # One row per run date, so the numbering is broadcast.
+    rows = ranked.join(F.broadcast(numbered), "run_date")
+    per_fund = Window.partitionBy(*KEYS).orderBy("_run_no")
+    islands = rows.withColumn("_spell", F.col("_run_no") - F.row_number().over(per_fund))
+    spells = islands.groupBy(*KEYS, "_spell").agg(
+        F.min("run_date").alias("spell_start"),
+        F.max("run_date").alias("spell_end"),
+        F.count(F.lit(1)).alias("runs"),
+        F.min("rank").alias("best_rank"),
+        F.avg("rank").alias("mean_rank"),
+    )
+    return spells.select(
+        "category", "symbol", "spell_start", "spell_end", "runs",
+        F.datediff("spell_end", "spell_start").cast("bigint").alias("span_days"),
+        "best_rank", "mean_rank",
+    )
+
+
 def indicator_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 0.5 and 0.9 quantiles of yield and price-to-book per run and category."""
     typed = type_columns(latest_exports(read_fund_snapshots(spark, tables_dir)))

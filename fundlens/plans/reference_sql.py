@@ -379,6 +379,29 @@ RANK_CHANGES = (
     "FROM now FULL OUTER JOIN bef ON now.run_date = bef.run_date AND now.category = bef.category AND now.symbol = bef.symbol"
 )
 
+_RUN_STEPS = (
+    "d AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev_date FROM (SELECT DISTINCT run_date FROM fund_snapshots)),\n"
+    "steps AS (SELECT * FROM d WHERE prev_date IS NOT NULL)"
+)
+SHORTLIST_TURNOVER = (
+    f"WITH c AS ({RANK_CHANGES}),\n{_RUN_STEPS}\n"
+    "SELECT s.run_date, s.prev_date, count(c.rank_now) AS ranked, "
+    "count(*) FILTER (WHERE c.change = 'entered') AS entered, count(*) FILTER (WHERE c.change = 'left') AS \"left\", "
+    "count(*) FILTER (WHERE c.change = 'stayed') AS stayed, "
+    "CAST(count(*) FILTER (WHERE c.change = 'entered') AS DOUBLE) / NULLIF(count(c.rank_now), 0) AS turnover, "
+    "avg(abs(c.rank_now - c.rank_before)) FILTER (WHERE c.change = 'stayed') AS mean_rank_move "
+    "FROM steps s LEFT JOIN c ON c.run_date = s.run_date GROUP BY s.run_date, s.prev_date"
+)
+RANKING_SPELLS = (
+    f"WITH b AS ({_BACKFILL}),\n"
+    "n AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS run_no FROM (SELECT DISTINCT run_date FROM fund_snapshots)),\n"
+    "i AS (SELECT b.*, n.run_no - row_number() OVER (PARTITION BY b.category, b.symbol ORDER BY n.run_no) AS spell "
+    "FROM b JOIN n USING (run_date))\n"
+    "SELECT category, symbol, min(run_date) AS spell_start, max(run_date) AS spell_end, count(*) AS runs, "
+    "datediff('day', min(run_date), max(run_date)) AS span_days, min(rank) AS best_rank, avg(rank) AS mean_rank "
+    "FROM i GROUP BY category, symbol, spell"
+)
+
 BARS_QUALITY = (
     f"WITH b AS (SELECT symbol, trade_date, {_NANLESS}, volume, ingested_at, bar_id FROM price_bars),\n"
     "cal AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS pos FROM (SELECT DISTINCT trade_date FROM b)),\n"
@@ -475,6 +498,8 @@ BY_QUERY = {
     "universe_pages": UNIVERSE_PAGES,
     "crawl_health": CRAWL_HEALTH,
     "rank_changes": RANK_CHANGES,
+    "shortlist_turnover": SHORTLIST_TURNOVER,
+    "ranking_spells": RANKING_SPELLS,
     "bars_quality": BARS_QUALITY,
     "ewma_full_history": EWMA_FULL_HISTORY,
     "panel_to_bars": PANEL_TO_BARS,

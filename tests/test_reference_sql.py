@@ -58,6 +58,8 @@ JOBS = {
     "universe_pages": crawl.universe_pages,
     "crawl_health": crawl.crawl_health,
     "rank_changes": fundamentals.rank_changes,
+    "shortlist_turnover": fundamentals.shortlist_turnover,
+    "ranking_spells": fundamentals.ranking_spells,
     "bars_quality": setups.bars_quality,
     "ewma_full_history": setups.ewma_full_history,
     "panel_to_bars": setups.panel_to_bars,
