@@ -106,6 +106,37 @@ def daily_fund_screen(
     return spark.read.parquet(sinks.dated_folder(f"{root}/results", run_date)).select(*RANKED_COLUMNS)
 
 
+def crawl_screen_backfill(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The daily screen rerun for every fetch day of the store, one dated folder per day.
+
+    For each day every watched fund uses its latest usable page fetched before
+    the end of that day, exactly the page that day's run picks; the fund is
+    accepted when that page has all eleven texts. Each chosen page is parsed
+    once however many days use it, and all days are ranked in one job with
+    statistics per day. Days whose screen keeps nobody get an empty folder;
+    the list of such days is bounded by the number of fetch days.
+    """
+    from fundlens.plans.publish import read_results
+
+    root = root or new_work_dir(spark, "crawl_screen_backfill")
+    pages = read_fund_pages(spark, tables_dir)
+    days = pages.select(F.to_date("fetched_at").alias("day")).where(F.col("day").isNotNull()).distinct()
+    assets = P.universe_assets(read_watchlists(spark, tables_dir))
+    located = cut_lineage(P.as_of_pages(assets, pages, days))
+    texts = P.chosen_page_texts(located, pages).drop("url", "fetched_at")
+    records = located.join(texts, "page_id").where(P.all_present())
+    raw = records.select(*RAW_COLUMNS, F.col("day").alias("run_date"))
+    typed = type_columns(raw)
+    screened = range_screen(typed, SCREEN_BOUNDS)
+    ranked = ranking.gaussian_ahp_rank(screened, CRITERIA, RANKING_LIMIT, group_by=("run_date",))
+    sinks.write_partitions(ranked.select("run_date", *RANKED_COLUMNS), root, "run_date")
+    written = read_results(spark, root).select("run_date").distinct()
+    empty = [r.run_date for r in days.select(F.col("day").alias("run_date")).join(written, "run_date", "left_anti").collect()]
+    for day in empty:
+        sinks.write_dated(ranked.select(*RANKED_COLUMNS).limit(0), root, day)
+    return read_results(spark, root)
+
+
 def daily_shortlist_signals(
     spark: SparkSession,
     tables_dir: str,
