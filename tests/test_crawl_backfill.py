@@ -41,3 +41,42 @@ def test_backfill_rerun_replaces_folders(spark, sf_small, tmp_path):
     first = _rows(crawl.crawl_screen_backfill(spark, sf_small, root=root))
     again = _rows(crawl.crawl_screen_backfill(spark, sf_small, root=root))
     assert first == again
+
+
+def test_as_of_pages_equals_daily_selection(spark):
+    import datetime as dt
+
+    from fundlens.operators import pages as P
+    from fundlens.schemas import FUND_PAGES
+
+    def at(day, hour):
+        return dt.datetime(2024, 3, day, hour)
+
+    base = "https://funds.example/fii/"
+    # Pages made up for the test: two fetches on one day, a failed fetch, a
+    # missing body, a page without a fetch time, and days with no fetch.
+    rows = [
+        (1, base + "AAA11", at(1, 9), at(1, 9), 200, "<p>a1</p>"),
+        (2, base + "AAA11", at(1, 15), at(1, 16), 200, "<p>a2</p>"),
+        (3, base + "AAA11", at(3, 9), at(3, 9), 500, "<p>err</p>"),
+        (4, base + "AAA11", at(4, 9), at(4, 9), 200, None),
+        (5, base + "AAA11", None, at(4, 9), 200, "<p>lost</p>"),
+        (6, base + "BBB11", at(3, 12), at(3, 12), 200, "<p>b</p>"),
+        (7, base + "BBB11", at(5, 8), at(5, 8), 200, "<p>b2</p>"),
+        (8, base + "CCC11", at(2, 8), at(2, 8), 404, None),
+    ]
+    pages = spark.createDataFrame(rows, FUND_PAGES)
+    assets = spark.createDataFrame([("fii", "AAA11"), ("fii", "BBB11"), ("fii", "CCC11")], "category string, symbol string")
+    days = spark.createDataFrame([(dt.date(2024, 3, d),) for d in range(1, 6)], "day date")
+
+    got = sorted(
+        (r.symbol, r.day, r.page_id) for r in P.as_of_pages(assets, pages, days).collect()
+    )
+    want = []
+    for d in range(1, 6):
+        cutoff = dt.datetime(2024, 3, d) + dt.timedelta(days=1)
+        for r in P.universe_pages(assets, pages, cutoff).where("page_id IS NOT NULL").collect():
+            want.append((r.symbol, dt.date(2024, 3, d), r.page_id))
+    assert got == sorted(want)
+    assert ("AAA11", dt.date(2024, 3, 5), 2) in got and ("BBB11", dt.date(2024, 3, 5), 7) in got
+    assert not [g for g in got if g[0] == "CCC11"]
