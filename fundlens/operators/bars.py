@@ -82,6 +82,31 @@ def pad_to_grid(bars: DataFrame, grid: DataFrame) -> DataFrame:
     return marked.where(keep).select("symbol", "trade_date", *values)
 
 
+def as_of_close(probes: DataFrame, prices: DataFrame, key: str = "symbol", at: str = "at") -> DataFrame:
+    """Each probe ``(key, at)`` with the last non-NULL ``close`` on or before ``at``.
+
+    An as-of join without a range join: price rows and probe rows share one
+    exchange by ``key``, sorted by date with a day's prices before its probes,
+    and a running ``last`` carries the newest price to each probe. ``prices``
+    holds at most one row per key and day, so a key's rows grow with days and
+    probes, not with deliveries. Returns ``key``, ``at``, ``price_date`` and
+    ``close`` (NULLs when no price precedes the probe).
+    """
+    price_rows = prices.where(F.col("close").isNotNull()).select(
+        F.col(key), F.col("trade_date").alias("_t"), F.lit(False).alias("_probe"),
+        F.struct(F.col("trade_date").alias("price_date"), F.col("close").cast("double").alias("close")).alias("_p"),
+    )
+    probe_rows = probes.select(key, at).distinct().select(
+        F.col(key), F.col(at).alias("_t"), F.lit(True).alias("_probe"),
+        F.lit(None).cast("struct<price_date:date,close:double>").alias("_p"),
+    )
+    running = Window.partitionBy(key).orderBy("_t", "_probe").rowsBetween(Window.unboundedPreceding, 0)
+    carried = price_rows.unionByName(probe_rows).select(
+        key, "_t", "_probe", F.last("_p", ignorenulls=True).over(running).alias("_p")
+    )
+    return carried.where("_probe").select(key, F.col("_t").alias(at), "_p.price_date", "_p.close")
+
+
 def align_calendar(window_bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Every symbol gets one row per calendar date, NULL prices where it has no bar.
 

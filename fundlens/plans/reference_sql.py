@@ -402,6 +402,33 @@ RANKING_SPELLS = (
     "FROM i GROUP BY category, symbol, spell"
 )
 
+_NEXT_RUNS = (
+    "n AS (SELECT run_date, lead(run_date) OVER (ORDER BY run_date) AS next_date "
+    "FROM (SELECT DISTINCT run_date FROM fund_snapshots))"
+)
+SHORTLIST_FUND_RETURNS = (
+    f"WITH b AS ({_BACKFILL}),\n{_NEXT_RUNS},\n"
+    "h AS (SELECT b.run_date, n.next_date, b.category, b.symbol, b.rank FROM b JOIN n USING (run_date) "
+    "WHERE n.next_date IS NOT NULL),\n"
+    "pb AS (SELECT regexp_replace(symbol, '\\.SA$', '') AS symbol, trade_date, "
+    "CASE WHEN isnan(close) THEN NULL ELSE close END AS close, ingested_at, bar_id FROM price_bars),\n"
+    "p AS (SELECT symbol, trade_date, close FROM pb "
+    "QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ingested_at DESC, bar_id DESC) = 1),\n"
+    "pp AS (SELECT * FROM p WHERE close IS NOT NULL)\n"
+    "SELECT h.run_date, h.next_date, h.category, h.symbol, h.rank, e.close AS entry_close, x.close AS exit_close, "
+    "CASE WHEN e.close > 0 THEN x.close / e.close - 1 END AS ret "
+    "FROM h ASOF LEFT JOIN pp e ON h.symbol = e.symbol AND h.run_date >= e.trade_date "
+    "ASOF LEFT JOIN pp x ON h.symbol = x.symbol AND h.next_date >= x.trade_date"
+)
+SHORTLIST_RETURNS = (
+    f"WITH f AS ({SHORTLIST_FUND_RETURNS}),\n{_NEXT_RUNS},\n"
+    "r AS (SELECT n.run_date, n.next_date, count(f.symbol) AS funds, count(f.ret) AS priced, avg(f.ret) AS mean_return "
+    "FROM n LEFT JOIN f USING (run_date) WHERE n.next_date IS NOT NULL GROUP BY n.run_date, n.next_date)\n"
+    "SELECT run_date, next_date, funds, priced, mean_return, "
+    "exp(sum(ln(1 + coalesce(mean_return, 0))) OVER (ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS growth "
+    "FROM r"
+)
+
 BARS_QUALITY = (
     f"WITH b AS (SELECT symbol, trade_date, {_NANLESS}, volume, ingested_at, bar_id FROM price_bars),\n"
     "cal AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS pos FROM (SELECT DISTINCT trade_date FROM b)),\n"
@@ -500,6 +527,8 @@ BY_QUERY = {
     "rank_changes": RANK_CHANGES,
     "shortlist_turnover": SHORTLIST_TURNOVER,
     "ranking_spells": RANKING_SPELLS,
+    "shortlist_fund_returns": SHORTLIST_FUND_RETURNS,
+    "shortlist_returns": SHORTLIST_RETURNS,
     "bars_quality": BARS_QUALITY,
     "ewma_full_history": EWMA_FULL_HISTORY,
     "panel_to_bars": PANEL_TO_BARS,

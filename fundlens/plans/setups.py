@@ -16,9 +16,9 @@ from fundlens.operators import bars as B
 from fundlens.operators import signals as S
 from fundlens.operators.latest import global_row_number
 from fundlens.operators.averages import log_return_expr, rolling_volatility_expr, with_ewma, with_sma, annual_volatility_agg
-from fundlens.plans.fundamentals import screen_fundamentals
+from fundlens.plans.fundamentals import backfill_rankings, screen_fundamentals
 from fundlens.settings import CROSSOVER, LARRY_WILLIAMS, PRICE_AS_OF, VOLATILITY_PERIOD
-from fundlens.sources.tables import read_price_bars, read_quote_panel
+from fundlens.sources.tables import read_fund_snapshots, read_price_bars, read_quote_panel
 
 BAR_OUTPUT = ("symbol", "trade_date", "open", "high", "low", "close", "volume", "ingested_at", "bar_id")
 
@@ -185,6 +185,67 @@ def shortlist_signals(spark: SparkSession, tables_dir: str, as_of: dt.date = PRI
     return ranked.join(report, "symbol", "left").select(*ranked.columns, "larry_williams", "ma_crossover", "annual_volatility")
 
 
+def _next_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(run_date, next_date) for every run date that has a later one; the window sees dates only."""
+    dates = read_fund_snapshots(spark, tables_dir).select("run_date").distinct()
+    return dates.select(
+        "run_date", F.lead("run_date").over(Window.orderBy("run_date")).alias("next_date")
+    ).where(F.col("next_date").isNotNull())
+
+
+def shortlist_fund_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each weekly top-ten fund held from its run date to the next run date.
+
+    Entry and exit prices are the last close on or before each date. A fund's
+    price on a day is the latest delivery for that fund and day, whether the
+    feed named it with the exchange suffix or without. ``ret`` is exit over
+    entry minus one, NULL when either price is missing. The last run date has
+    no next date and is left out.
+    """
+    ranked = backfill_rankings(spark, tables_dir).select("run_date", "category", "symbol", "rank")
+    # One row per weekly run, so the steps are broadcast.
+    held = ranked.join(F.broadcast(_next_runs(spark, tables_dir)), "run_date")
+    bars = read_price_bars(spark, tables_dir).withColumn("symbol", B.strip_suffix(F.col("symbol")))
+    prices = B.latest_deliveries(bars).select("symbol", "trade_date", "close")
+    probes = held.select("symbol", F.col("run_date").alias("at")).unionByName(
+        held.select("symbol", F.col("next_date").alias("at"))
+    )
+    quotes = B.as_of_close(probes, prices)
+    entry = quotes.select("symbol", F.col("at").alias("run_date"), F.col("close").alias("entry_close"))
+    exit_ = quotes.select("symbol", F.col("at").alias("next_date"), F.col("close").alias("exit_close"))
+    rows = held.join(entry, ["symbol", "run_date"], "left").join(exit_, ["symbol", "next_date"], "left")
+    ret = F.when(F.col("entry_close") > 0, F.col("exit_close") / F.col("entry_close") - 1)
+    return rows.select(
+        "run_date", "next_date", "category", "symbol", "rank", "entry_close", "exit_close", ret.alias("ret")
+    )
+
+
+def shortlist_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-weight return of holding each weekly top ten until the next run.
+
+    Per run date: funds held, funds priced at both ends, their mean return, and
+    ``growth``, the compounded value of one unit from the first run through
+    this one (a run with no priced fund counts as flat). Run dates whose screen
+    keeps nobody still appear, with zero funds.
+    """
+    funds = shortlist_fund_returns(spark, tables_dir)
+    per_run = funds.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("funds"),
+        F.count("ret").alias("priced"),
+        F.avg("ret").alias("mean_return"),
+    )
+    rows = _next_runs(spark, tables_dir).join(per_run, "run_date", "left")
+    # One row per weekly run, so the running product sees dates only.
+    so_far = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
+    growth = F.exp(F.sum(F.log1p(F.coalesce(F.col("mean_return"), F.lit(0.0)))).over(so_far))
+    return rows.select(
+        "run_date", "next_date",
+        F.coalesce(F.col("funds"), F.lit(0)).cast("bigint").alias("funds"),
+        F.coalesce(F.col("priced"), F.lit(0)).cast("bigint").alias("priced"),
+        "mean_return", growth.alias("growth"),
+    )
+
+
 def signal_history(spark: SparkSession, tables_dir: str, as_of: dt.date = PRICE_AS_OF) -> DataFrame:
     """Both setups evaluated on every day of the year, as if it were the last."""
     aligned = aligned_bars(spark, tables_dir, as_of).select("symbol", "trade_date", "close")

@@ -39,3 +39,25 @@ def test_calendar_grid_starts_at_each_first_day(spark):
     starts = spark.createDataFrame([("X", d(2)), ("Y", d(8))], "symbol string, first_day date")
     got = sorted(map(tuple, B.calendar_grid(starts, calendar).collect()))
     assert got == [("X", d(3)), ("X", d(8)), ("Y", d(8))]
+
+
+def test_as_of_close_equals_brute_force(spark):
+    # Small prices built for the test: a NULL close, a probe on a price day,
+    # a probe before any price, a repeated probe, and a key with no prices.
+    prices = [
+        ("AAA", d(2), 10.0), ("AAA", d(4), None), ("AAA", d(6), 12.0),
+        ("BBB", d(3), 5.0),
+    ]
+    probes = [("AAA", d(1)), ("AAA", d(2)), ("AAA", d(5)), ("AAA", d(5)), ("AAA", d(9)),
+              ("BBB", d(2)), ("BBB", d(8)), ("CCC", d(3))]
+    pdf = spark.createDataFrame(prices, "symbol string, trade_date date, close double")
+    qdf = spark.createDataFrame(probes, "symbol string, at date")
+    got = sorted(map(tuple, B.as_of_close(qdf, pdf).collect()))
+
+    want = []
+    for key, at in sorted(set(probes)):
+        earlier = [(t, c) for k, t, c in prices if k == key and t <= at and c is not None]
+        t, c = max(earlier) if earlier else (None, None)
+        want.append((key, at, t, c))
+    assert got == sorted(want)
+    assert ("AAA", d(5), d(2), 10.0) in got and ("AAA", d(2), d(2), 10.0) in got

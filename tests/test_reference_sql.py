@@ -60,6 +60,8 @@ JOBS = {
     "rank_changes": fundamentals.rank_changes,
     "shortlist_turnover": fundamentals.shortlist_turnover,
     "ranking_spells": fundamentals.ranking_spells,
+    "shortlist_fund_returns": setups.shortlist_fund_returns,
+    "shortlist_returns": setups.shortlist_returns,
     "bars_quality": setups.bars_quality,
     "ewma_full_history": setups.ewma_full_history,
     "panel_to_bars": setups.panel_to_bars,
