@@ -62,9 +62,14 @@ def curate_bars(deliveries: DataFrame) -> DataFrame:
 
 
 def write_bar_ledger(ledger: DataFrame, root: str) -> None:
-    """Replace the whole ledger, one file per trade date."""
+    """Replace the whole ledger, about one file per trade date.
+
+    The rebalance hint clusters rows by date but lets adaptive execution split
+    a date too large for one writer, so a day of a wide universe is written by
+    several tasks.
+    """
     columns = [f.name for f in LEDGER_SCHEMA.fields]
-    ledger.select(*columns).repartition("trade_date").write.mode("overwrite").partitionBy("trade_date").parquet(root)
+    ledger.select(*columns).hint("rebalance", "trade_date").write.mode("overwrite").partitionBy("trade_date").parquet(root)
 
 
 def merge_bar_deliveries(spark: SparkSession, deliveries: DataFrame, root: str) -> None:

@@ -49,10 +49,12 @@ def write_partitions(
     ``empty_values`` names partitions that must exist but hold no row; each is
     replaced by an empty folder.
     """
-    # Cluster rows by partition first: one file per partition instead of one
-    # per task and partition. Each partition is one day or run of keyed rows.
+    # Cluster rows by partition value first, so a value is written as one file
+    # rather than one per task. The rebalance hint lets adaptive execution split
+    # a value that holds an outsized share of the rows over several tasks and
+    # merge small ones, so no single writer takes a hot value whole.
     (
-        df.repartition(column)
+        df.hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)

@@ -71,3 +71,33 @@ def test_daily_ranking_matches_reference_sql_over_its_raw_snapshot(spark, sf_sma
         + _ranking("screened")
     )
     assert_same(ranked, sf_small, sql)
+
+
+def test_hot_partition_value_is_split_over_writers(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    from pyspark.sql import functions as F
+
+    from fundlens.sources import sinks
+
+    # Made-up rows: one day holds almost all of them.
+    rows = spark.range(200_000).select(
+        F.when(F.col("id") < 199_000, F.lit(dt.date(2024, 1, 2)))
+        .otherwise(F.date_add(F.lit(dt.date(2024, 1, 3)), (F.col("id") % 5).cast("int"))).alias("day"),
+        F.col("id"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"),
+    )
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    saved = spark.conf.get(key)
+    spark.conf.set(key, "1m")
+    try:
+        root = str(tmp_path / "parts")
+        sinks.write_partitions(rows, root, "day")
+    finally:
+        spark.conf.set(key, saved)
+    hot = [f for f in os.listdir(os.path.join(root, "day=2024-01-02")) if f.endswith(".parquet")]
+    cold = [f for f in os.listdir(os.path.join(root, "day=2024-01-04")) if f.endswith(".parquet")]
+    assert len(hot) > 1 and len(cold) == 1
+    back = spark.read.parquet(root)
+    assert back.count() == 200_000 and back.select("id").distinct().count() == 200_000
