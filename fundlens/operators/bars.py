@@ -107,23 +107,47 @@ def as_of_close(probes: DataFrame, prices: DataFrame, key: str = "symbol", at: s
     return carried.where("_probe").select(key, F.col("_t").alias(at), "_p.price_date", "_p.close")
 
 
-def align_calendar(window_bars: DataFrame, symbols: DataFrame) -> DataFrame:
+def align_calendar(window_bars: DataFrame, symbols: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Every symbol gets one row per calendar date, NULL prices where it has no bar.
 
-    The calendar is the set of dates some symbol traded in the window; every
-    symbol is laid over all of it, from the first calendar date on.
+    The calendar (default: the dates of ``window_bars``) is the set of dates
+    some symbol traded in the window; every symbol is laid over all of it, from
+    the first calendar date on.
     """
-    calendar = window_bars.select("trade_date").distinct()
+    if calendar is None:
+        calendar = window_bars.select("trade_date").distinct()
     first_day = calendar.agg(F.min("trade_date")).scalar()
     starts = symbols.select("symbol").distinct().select("symbol", first_day.alias("first_day"))
     prices = window_bars.select("symbol", "trade_date", "open", "high", "low", "close", "volume")
     return pad_to_grid(prices, calendar_grid(starts, calendar))
 
 
-def aligned_window(bars: DataFrame, as_of: dt.date, months: int = HISTORY_MONTHS) -> DataFrame:
-    """Deduplicated bars of the trailing window, padded to the shared calendar."""
-    window_bars = latest_deliveries(bars.where(in_window(as_of, months)))
-    return align_calendar(window_bars, bars.select("symbol"))
+def only_funds(bars: DataFrame, funds: DataFrame) -> DataFrame:
+    """Bars whose symbol, suffix removed, is one of ``funds.symbol``.
+
+    ``funds`` is a shortlist (at most the ranking limit per run), so it is
+    broadcast and the filter runs in the scan tasks, before any shuffle.
+    """
+    names = funds.select(F.col("symbol").alias("_fund")).distinct()
+    return bars.join(F.broadcast(names), strip_suffix(F.col("symbol")) == F.col("_fund"), "left_semi")
+
+
+def aligned_window(
+    bars: DataFrame, as_of: dt.date, months: int = HISTORY_MONTHS, funds: DataFrame | None = None
+) -> DataFrame:
+    """Deduplicated bars of the trailing window, padded to the shared calendar.
+
+    With ``funds``, only those funds' bars are deduplicated and padded, but the
+    calendar is still every date any symbol traded in the window (a distinct
+    over one column, combined map-side), so each fund gets the same rows as in
+    the full alignment.
+    """
+    in_range = bars.where(in_window(as_of, months))
+    calendar = in_range.select("trade_date").distinct()
+    symbols = bars.select("symbol")
+    if funds is not None:
+        in_range, symbols = only_funds(in_range, funds), only_funds(symbols, funds)
+    return align_calendar(latest_deliveries(in_range), symbols, calendar)
 
 
 _PANEL_COLUMN = re.compile(r"^(open|high|low|close|volume)__(.+)_SA$")

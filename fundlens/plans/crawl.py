@@ -144,11 +144,11 @@ def daily_shortlist_signals(
     out_root: str | None = None,
 ) -> DataFrame:
     """The daily ranking with each fund's setup report, written to the run date's folder."""
-    from fundlens.plans.setups import setup_report
+    from fundlens.plans.setups import shortlist_report
 
     root = out_root or new_work_dir(spark, "daily_shortlist_signals")
     ranked = daily_fund_screen(spark, tables_dir, run_date, f"{root}/screen")
-    report = setup_report(spark, tables_dir, run_date)
+    report = shortlist_report(spark, tables_dir, ranked, run_date)
     joined = ranked.join(report, "symbol", "left").select(
         *RANKED_COLUMNS, "larry_williams", "ma_crossover", "annual_volatility"
     )

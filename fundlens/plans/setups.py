@@ -178,10 +178,21 @@ def panel_setup_report(spark: SparkSession, tables_dir: str, as_of: dt.date = PR
     return _report(rows)
 
 
+def shortlist_report(spark: SparkSession, tables_dir: str, funds: DataFrame, as_of: dt.date = PRICE_AS_OF) -> DataFrame:
+    """The setup report for the funds of a shortlist only.
+
+    Equal to ``setup_report`` restricted to those funds, but the bars of every
+    other symbol are dropped in the scan tasks instead of being deduplicated
+    and windowed.
+    """
+    bars = read_price_bars(spark, tables_dir)
+    return _report(B.aligned_window(bars, as_of, funds=funds.select("symbol")))
+
+
 def shortlist_signals(spark: SparkSession, tables_dir: str, as_of: dt.date = PRICE_AS_OF) -> DataFrame:
     """The flagship ranking with each fund's setup report attached."""
     ranked = screen_fundamentals(spark, tables_dir)
-    report = setup_report(spark, tables_dir, as_of)
+    report = shortlist_report(spark, tables_dir, ranked, as_of)
     return ranked.join(report, "symbol", "left").select(*ranked.columns, "larry_williams", "ma_crossover", "annual_volatility")
 
 
@@ -205,7 +216,10 @@ def shortlist_fund_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = backfill_rankings(spark, tables_dir).select("run_date", "category", "symbol", "rank")
     # One row per weekly run, so the steps are broadcast.
     held = ranked.join(F.broadcast(_next_runs(spark, tables_dir)), "run_date")
-    bars = read_price_bars(spark, tables_dir).withColumn("symbol", B.strip_suffix(F.col("symbol")))
+    # Only the held funds' bars are deduplicated, dropped in the scan tasks.
+    bars = B.only_funds(read_price_bars(spark, tables_dir), held).withColumn(
+        "symbol", B.strip_suffix(F.col("symbol"))
+    )
     prices = B.latest_deliveries(bars).select("symbol", "trade_date", "close")
     probes = held.select("symbol", F.col("run_date").alias("at")).unionByName(
         held.select("symbol", F.col("next_date").alias("at"))

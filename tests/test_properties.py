@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -95,3 +97,16 @@ def test_accepted_plus_rejected_is_the_universe(spark, sf_small):
     assert records.count() == universe.count()
     assert records.select("category", "symbol").distinct().count() == universe.count()
     assert set(r.status for r in records.select("status").distinct().collect()) <= {"accepted", "rejected"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shortlist_report_equals_full_report_restricted(spark, data_dir, folder):
+    from fundlens.plans import setups
+
+    tables = os.path.join(data_dir, folder)
+    funds = read_fund_snapshots(spark, tables).select("symbol").distinct()
+    full = _sorted_rows(setups.setup_report(spark, tables).join(funds, "symbol", "left_semi"))
+    part = _sorted_rows(setups.shortlist_report(spark, tables, funds))
+    assert len(part) == len(full) and len(full) > 0
+    for x, y in zip(full, part):
+        assert x[:3] == y[:3] and _same(x[3], y[3]), (x, y)
