@@ -8,13 +8,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.runtime import table_path
+from fundlens.runtime import new_work_dir, table_path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as compressed Parquet to the shared folder and read it back,
+    so that later steps neither compute it again nor depend on live executors."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only the id and the text, a missing text as the empty one."""
     return docs.select(

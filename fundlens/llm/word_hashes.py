@@ -102,6 +102,16 @@ def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
+def prefix_hashes(words: Words, size: int) -> np.ndarray:
+    """Hash of the first ``size`` bytes of each word, whatever the case of its
+    ASCII letters; 0 for words that are shorter."""
+    out = np.full(len(words.start), size, dtype=np.uint64)
+    last = len(words.data) - 1
+    for i in range(size):
+        out = out * _BASE + _CASELESS[words.data[np.minimum(words.start + i, last)]]
+    return np.where(words.end - words.start >= size, mix(out), np.uint64(0))
+
+
 def word_hash(word: str, caseless: bool = False) -> int:
     """Hash of one word, as ``batch_words`` gives it."""
     never = np.zeros(256, dtype=bool)
