@@ -7,11 +7,11 @@ weights, earliest first, until each part of its signature has one. Two parts
 agree with the probability of the texts' weighted Jaccard similarity.
 
 Bands of the signature put similar texts into shared buckets. Within a bucket,
-texts are first compared with one leader. Only buckets that still span several
-groups go on, each round with sixteen times as many leaders, until every pair of
-different groups has met or the groups are one. No bucket ever yields all its
-pairs unless they all differ. A pair counts when its true multiset overlap,
-counted on the texts, reaches the threshold.
+texts are first compared with one leader, which joins most copies. Buckets that
+still span several groups are packed into chunks of bounded size. Signatures of
+two chunks are compared at once, and only pairs of different groups that agree
+in enough parts come out, each from one of their buckets. A pair counts when its
+true multiset overlap, counted on the texts, reaches the threshold.
 """
 
 from __future__ import annotations
@@ -27,12 +27,12 @@ from fundlens.llm.word_hashes import Words, batch_words, mix
 
 SHINGLE = 5
 SIMILARITY = 0.8
-PARTS = 128
+PARTS = 256
 BANDS, BAND_PARTS = 25, 5
 #: Pairs whose signatures agree in fewer parts are not verified. A pair of
-#: similarity 0.8 falls below with a probability under 0.0001.
-LEAST_AGREEING = 83
-LEADER_GROWTH = 16
+#: similarity 0.8 falls below with a probability of about 0.0001.
+LEAST_AGREEING = 181
+CHUNK_TEXTS = 256
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -155,41 +155,60 @@ def verified(pairs: DataFrame, contents: DataFrame, similarity: float) -> DataFr
     return map_batches(pairs.join(own, "a").join(other, "b").select("a", "b", "text_a", "text_b"), compare, "a long, b long")
 
 
+def pairs_between(one: pa.ListScalar, two: pa.ListScalar, bucket: int, leader: int) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes of agreeing pairs from two chunks of a bucket, but for pairs of one
+    group, pairs with the leader, and pairs whose first common bucket is another."""
+
+    def fields(chunk):
+        own = chunk.values
+        sketch = np.frombuffer(b"".join(own.field("sketch").to_pylist()), np.uint8).reshape(-1, PARTS)
+        bands = own.field("bands").flatten().to_numpy().reshape(-1, BANDS)
+        return own.field("node").to_numpy(), own.field("component").to_numpy(), sketch, bands
+
+    (nodes, groups, sketches, bands), (others, other_groups, other_sketches, other_bands) = fields(one), fields(two)
+    found = [np.zeros((0, 2), np.int64)]
+    for i in np.flatnonzero(nodes != leader):
+        near = np.flatnonzero((other_groups != groups[i]) & (others != leader))
+        near = near[(other_sketches[near] == sketches[i]).sum(axis=1) >= LEAST_AGREEING]
+        shared = bands[i] == other_bands[near]
+        near = near[bands[i][shared.argmax(axis=1)] == bucket] if len(near) else near
+        found.append(np.stack([np.minimum(nodes[i], others[near]), np.maximum(nodes[i], others[near])], axis=1))
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pairs[:, 0], pairs[:, 1]
+
+
+def pairs_across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Agreeing pairs of texts that share a bucket but aren't in one group yet."""
+    placed = members.where("n > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    spans = placed.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+    apart = placed.join(spans.where("first != last").select("bucket"), "bucket").join(texts.select("node", "sketch", "bands"), "node")
+    chunk = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / CHUNK_TEXTS))
+    chunks = apart.groupBy("bucket", "leader", chunk.alias("chunk")).agg(
+        F.collect_list(F.struct("node", "component", "sketch", "bands")).alias("texts")
+    )
+    chunks = saved(chunks, "chunks")
+    others = chunks.select("bucket", F.col("chunk").alias("other_chunk"), F.col("texts").alias("others"))
+
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [
+            pairs_between(batch["texts"][i], batch["others"][i], batch["bucket"][i].as_py(), batch["leader"][i].as_py())
+            for i in range(batch.num_rows)
+        ]
+        return pa.record_batch([np.concatenate(side) for side in zip(*found)], ["a", "b"]) if found else None
+
+    met = chunks.join(others, "bucket").where("chunk <= other_chunk").select("bucket", "leader", "texts", "others")
+    return map_batches(met, compare, "a long, b long")
+
+
 def link_groups(members: DataFrame, texts: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
     """``node, component`` of all texts that are linked to a smaller one.
 
     ``members`` holds ``bucket, n, leader, node``, with the bucket's size and smallest node.
     """
-    spark = members.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, component long")
-    tested = links
-    pairs, leaders = members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")), 1
-    while True:
-        new = saved(pairs.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = saved(verified(saved(agreeing(new, texts), "near_pairs"), contents, similarity), "links")
-        tested, links = tested.unionByName(new), links.unionByName(found)
-        groups = components(links)
-        placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        spans = placed.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-        # Buckets in which two groups have not met in full.
-        unmet = F.col("n") > (2 if leaders == 1 else leaders)
-        open_members = saved(
-            placed.where(unmet).join(spans.where("first != last").select("bucket"), "bucket").select("bucket", "n", "node", "component"),
-            "open_buckets",
-        )
-        if open_members.isEmpty():
-            return groups
-        leaders *= LEADER_GROWTH
-        share = (F.xxhash64("node", F.lit(leaders)) / F.lit(2.0**64)) + 0.5
-        leading = open_members.where(share * F.col("n") < leaders).select(
-            "bucket", F.col("node").alias("leading"), F.col("component").alias("other")
-        )
-        pairs = (
-            open_members.join(leading, "bucket")
-            .where("component != other")
-            .select(F.least("node", "leading").alias("a"), F.greatest("node", "leading").alias("b"))
-        )
+    led = members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    links = saved(verified(saved(agreeing(led, texts), "near_leaders"), contents, similarity), "leader_links")
+    rest = saved(pairs_across_groups(members, components(links), texts), "near_pairs")
+    return components(links.unionByName(saved(verified(rest, contents, similarity), "links")))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
