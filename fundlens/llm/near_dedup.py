@@ -27,11 +27,16 @@ from fundlens.llm.word_hashes import Words, batch_words, mix
 
 SHINGLE = 5
 SIMILARITY = 0.8
-PARTS = 256
+PARTS = 128
 BANDS, BAND_PARTS = 25, 5
 #: Pairs whose signatures agree in fewer parts are not verified. A pair of
 #: similarity 0.8 falls below with a probability of about 0.0001.
-LEAST_AGREEING = 181
+LEAST_AGREEING = 83
+#: Texts of buckets that stay open get a finer signature, with bounds of the
+#: same kind. Pairs above the higher bound are almost surely similar, and one of
+#: them is enough to join two groups.
+FINE_PARTS = 1024
+LEAST_FINE, SURELY_FINE = 773, 870
 CHUNK_TEXTS = 256
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -59,9 +64,9 @@ def weighted_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return row[first], value[first], np.diff(np.append(first, len(row)))
 
 
-def signatures(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:
+def signatures(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, rows: int, parts: int = PARTS) -> np.ndarray:
     """BagMinHash signature of each row: the time of the first point in each part."""
-    out = np.full((rows, PARTS), np.inf)
+    out = np.full((rows, parts), np.inf)
     total = np.bincount(row, weight, rows)
     levels, low = [], 0
     while len(own := np.flatnonzero(weight > low)):
@@ -71,7 +76,7 @@ def signatures(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, rows: i
     own, low, width = (np.concatenate(x) for x in zip(*levels))
     process = mix(shingle[own] + _BASE * (low.astype(np.uint64) + np.uint64(1)))
     row, weight = row[own], weight[own]
-    reach = PARTS * (np.log(PARTS) + 3) / total
+    reach = parts * (np.log(parts) + 3) / total
     open_rows = np.ones(rows, dtype=bool)
     while open_rows.any():
         at = np.flatnonzero(open_rows[row])
@@ -84,13 +89,18 @@ def signatures(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, rows: i
             at, time, state, draw = at[soon], time[soon], state[soon], draw[soon]
             level = low[at] + (mix(draw) >> np.uint64(11)) * 2.0**-53 * width[at]
             below = np.floor(level) < weight[at]
-            part = (draw & np.uint64(PARTS - 1)).astype(np.int64)
-            np.minimum.at(out.reshape(-1), (row[at] * PARTS + part)[below], time[below])
+            part = (draw & np.uint64(parts - 1)).astype(np.int64)
+            np.minimum.at(out.reshape(-1), (row[at] * parts + part)[below], time[below])
         open_rows = np.isinf(out).any(axis=1)
         reach = reach * 2
     return out
 
 
+def sketched(parts: np.ndarray) -> list[bytes]:
+    """Eight bits of every part of each signature."""
+    return [row.tobytes() for row in (parts >> np.uint64(56)).astype(np.uint8)]
+
+
 def text_signatures(docs: DataFrame) -> DataFrame:
     """``doc_id, digest, bands, sketch`` per row: a bucket number for each band,
     and eight bits of every part of the signature."""
@@ -105,7 +115,7 @@ def text_signatures(docs: DataFrame) -> DataFrame:
             for i in range(BAND_PARTS):
                 band = band * _BASE + parts[:, i : BANDS * BAND_PARTS : BAND_PARTS]
             bands.append(mix(band).view(np.int64))
-            sketches += [s.tobytes() for s in (parts >> np.uint64(56)).astype(np.uint8)]
+            sketches += sketched(parts)
         flat = pa.array(np.concatenate(bands).reshape(-1))
         lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32)), flat)
         columns = [batch["doc_id"], batch["digest"], lists, pa.array(sketches, pa.binary())]
@@ -155,21 +165,44 @@ def verified(pairs: DataFrame, contents: DataFrame, similarity: float) -> DataFr
     return map_batches(pairs.join(own, "a").join(other, "b").select("a", "b", "text_a", "text_b"), compare, "a long, b long")
 
 
+def fine_sketches(contents: DataFrame) -> DataFrame:
+    """``node, sketch`` with FINE_PARTS parts for each text of ``contents``."""
+
+    def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sketches = []
+        for words in batch_words(batch["text"]):
+            parts = signatures(*weighted_shingles(words), len(words.first) - 1, FINE_PARTS)
+            sketches += sketched(mix(parts.view(np.uint64)))
+        return pa.record_batch([batch["node"], pa.array(sketches, pa.binary())], ["node", "sketch"])
+
+    return map_batches(contents.select("node", "text"), sign, "node long, sketch binary")
+
+
 def pairs_between(one: pa.ListScalar, two: pa.ListScalar, bucket: int, leader: int) -> tuple[np.ndarray, np.ndarray]:
     """Nodes of agreeing pairs from two chunks of a bucket, but for pairs of one
-    group, pairs with the leader, and pairs whose first common bucket is another."""
+    group, pairs with the leader, and pairs whose first common bucket is another.
+    Groups that a surely similar pair joins count as one from then on."""
 
     def fields(chunk):
         own = chunk.values
-        sketch = np.frombuffer(b"".join(own.field("sketch").to_pylist()), np.uint8).reshape(-1, PARTS)
+        sketch = np.frombuffer(b"".join(own.field("sketch").to_pylist()), np.uint8).reshape(-1, FINE_PARTS)
         bands = own.field("bands").flatten().to_numpy().reshape(-1, BANDS)
         return own.field("node").to_numpy(), own.field("component").to_numpy(), sketch, bands
 
     (nodes, groups, sketches, bands), (others, other_groups, other_sketches, other_bands) = fields(one), fields(two)
     found = [np.zeros((0, 2), np.int64)]
+    groups, other_groups = groups.copy(), other_groups.copy()
     for i in np.flatnonzero(nodes != leader):
         near = np.flatnonzero((other_groups != groups[i]) & (others != leader))
-        near = near[(other_sketches[near] == sketches[i]).sum(axis=1) >= LEAST_AGREEING]
+        # A few parts rule out most texts.
+        near = near[(other_sketches[near, :PARTS] == sketches[i, :PARTS]).sum(axis=1) >= LEAST_AGREEING]
+        agreeing_parts = (other_sketches[near] == sketches[i]).sum(axis=1)
+        near, sure = near[agreeing_parts >= LEAST_FINE], near[agreeing_parts >= SURELY_FINE]
+        if len(sure):
+            joined, first = np.unique(other_groups[sure], return_index=True)
+            near = np.append(near[~np.isin(other_groups[near], joined)], sure[first])
+            groups[np.isin(groups, joined)] = groups[i]
+            other_groups[np.isin(other_groups, joined)] = groups[i]
         shared = bands[i] == other_bands[near]
         near = near[bands[i][shared.argmax(axis=1)] == bucket] if len(near) else near
         found.append(np.stack([np.minimum(nodes[i], others[near]), np.maximum(nodes[i], others[near])], axis=1))
@@ -177,11 +210,13 @@ def pairs_between(one: pa.ListScalar, two: pa.ListScalar, bucket: int, leader: i
     return pairs[:, 0], pairs[:, 1]
 
 
-def pairs_across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+def pairs_across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame, contents: DataFrame) -> DataFrame:
     """Agreeing pairs of texts that share a bucket but aren't in one group yet."""
     placed = members.where("n > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spans = placed.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-    apart = placed.join(spans.where("first != last").select("bucket"), "bucket").join(texts.select("node", "sketch", "bands"), "node")
+    apart = saved(placed.join(spans.where("first != last").select("bucket"), "bucket"), "open_buckets")
+    fine = fine_sketches(contents.join(apart.select("node").distinct(), "node", "left_semi"))
+    apart = apart.join(fine, "node").join(texts.select("node", "bands"), "node")
     chunk = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / CHUNK_TEXTS))
     chunks = apart.groupBy("bucket", "leader", chunk.alias("chunk")).agg(
         F.collect_list(F.struct("node", "component", "sketch", "bands")).alias("texts")
@@ -207,7 +242,7 @@ def link_groups(members: DataFrame, texts: DataFrame, contents: DataFrame, simil
     """
     led = members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = saved(verified(saved(agreeing(led, texts), "near_leaders"), contents, similarity), "leader_links")
-    rest = saved(pairs_across_groups(members, components(links), texts), "near_pairs")
+    rest = saved(pairs_across_groups(members, components(links), texts, contents), "near_pairs")
     return components(links.unionByName(saved(verified(rest, contents, similarity), "links")))
 
 
