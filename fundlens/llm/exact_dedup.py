@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlens.llm.tables import read_table, text_digest
+from fundlens.llm.tables import keep_rows, read_table, row_key, text_digest
 from fundlens.runtime import cut_lineage
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -89,13 +89,9 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows that repeat both id and text are one document and leave one row.
     """
-    kept = duplicate_groups(docs).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text")
-    )
+    kept = duplicate_groups(docs).where("kept").select(row_key(F.col("doc_id"), F.col("text_sha256")).alias("key"))
     content = F.regexp_replace(F.coalesce(docs["text"], F.lit("")), WHITE_SPACE, " ")
-    keyed = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_text": text_digest(content)})
-    same = keyed["_id"].eqNullSafe(kept["_kept_id"]) & (keyed["_text"] == kept["_kept_text"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["_id", "_text"]).select(*docs.columns)
+    return keep_rows(docs, text_digest(content), kept)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.llm.components import components
-from fundlens.llm.tables import id_and_text, map_batches, read_table, saved, text_digest
+from fundlens.llm.tables import id_and_text, keep_rows, map_batches, read_table, row_key, saved, text_digest
 from fundlens.llm.word_hashes import Words, batch_words, mix
 
 SHINGLE = 5
@@ -282,10 +282,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one row of each group of near-duplicate texts; all columns stay."""
-    kept = near_duplicates(docs, similarity).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("digest").alias("_kept_text"))
-    keyed = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_text": F.unhex(text_digest(docs["text"]))})
-    same = keyed["_id"].eqNullSafe(kept["_kept_id"]) & (keyed["_text"] == kept["_kept_text"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["_id", "_text"]).select(*docs.columns)
+    kept = near_duplicates(docs, similarity).where("kept")
+    return keep_rows(docs, text_digest(docs["text"]), kept.select(row_key(F.col("doc_id"), F.hex("digest")).alias("key")))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

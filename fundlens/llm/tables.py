@@ -36,13 +36,19 @@ def text_digest(text: Column | str = "text") -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is in ``kept``, with the columns of ``docs``.
+def row_key(doc_id: Column, digest: Column) -> Column:
+    """One string for an id, which may be missing, and the digest of a text."""
+    return F.concat_ws(":", F.lower(digest), doc_id.cast("long").cast("string"))
 
-    Rows without an id match a ``kept`` row without one.
+
+def keep_rows(docs: DataFrame, digest: Column, kept: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose key is in ``kept`` (``key``), each key once.
+
+    The join and the removal of repeated rows share one exchange of the texts.
     """
-    keys = kept.select(F.col("doc_id").cast("long").alias("_kept_id")).distinct()
-    return docs.join(keys, docs["doc_id"].cast("long").eqNullSafe(keys["_kept_id"]), "left_semi")
+    keyed = docs.withColumn("_row_key", row_key(docs["doc_id"], digest))
+    kept = kept.select(F.col("key").alias("_row_key"))
+    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)
 
 
 def map_batches(
