@@ -52,9 +52,9 @@ def with_ewma(
 
     Rows are cut into blocks of ``L`` rows with ``b^L <= e^-40``. Inside a block
     the sums are running window sums whose weights stay within ``e^40``; the
-    block before contributes its total decayed by the row's age; anything older
-    weighs below ``e^-40`` and is dropped. No weight can overflow, and the whole
-    computation stays in whole-stage-generated window code.
+    block before contributes its total decayed by the row's age. What is older
+    weighs below ``e^-40``, less than half the last digit of a double, so adding
+    it could not change a result. No weight can overflow.
     """
     w = Window.partitionBy(*keys).orderBy(order)
     cur = df.withColumn("_i", F.row_number().over(w) - 1).withColumn(

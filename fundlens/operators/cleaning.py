@@ -87,9 +87,11 @@ def coerce_columns(
 
     def _final(c: str):
         v = numbers.finite_or_null(F.col(f"_d_{c}"))
+        # A number too large for a bigint is missing too, so it is typed first.
+        v = v.try_cast("bigint") if c in integer_columns else v
         if fill is not None:
-            v = F.coalesce(v, F.lit(float(fill)))
-        return (v.try_cast("bigint") if c in integer_columns else v).alias(c)
+            v = F.coalesce(v, F.lit(fill).cast("bigint" if c in integer_columns else "double"))
+        return v.alias(c)
 
     cur = cur.select(*passthrough, *[_final(c) for c in targets])
     return cur.select(*df.columns)

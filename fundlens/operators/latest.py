@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.runtime import cut_lineage
+
 
 def latest_per_key(
     df: DataFrame,
@@ -32,19 +34,17 @@ def latest_per_key(
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
-def ordering(columns: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in columns]
-
-
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number all rows 1..n in ``order`` without moving them into one task.
 
     Rows are range-partitioned and sorted by ``order``; each row's number is its
     position inside its partition plus the row count of all earlier partitions.
+    The sorted rows are saved first: evaluated twice, range partitioning may cut
+    them at other places, and counts and positions would disagree.
     The per-partition counts form a table with one row per partition, so it is
     broadcast. ``order`` must be a total order (ties broken by a key).
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    sorted_df = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order))
     with_pos = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
     with_pos = with_pos.withColumn("_part", F.shiftright(F.col("_mid"), 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))

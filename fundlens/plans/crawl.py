@@ -129,11 +129,9 @@ def crawl_screen_backfill(spark: SparkSession, tables_dir: str, root: str | None
     typed = type_columns(raw)
     screened = range_screen(typed, SCREEN_BOUNDS)
     ranked = ranking.gaussian_ahp_rank(screened, CRITERIA, RANKING_LIMIT, group_by=("run_date",))
-    sinks.write_partitions(ranked.select("run_date", *RANKED_COLUMNS), root, "run_date")
-    written = read_results(spark, root).select("run_date").distinct()
-    empty = [r.run_date for r in days.select(F.col("day").alias("run_date")).join(written, "run_date", "left_anti").collect()]
-    for day in empty:
-        sinks.write_dated(ranked.select(*RANKED_COLUMNS).limit(0), root, day)
+    sinks.replace_partitions(
+        ranked.select("run_date", *RANKED_COLUMNS), root, "run_date", days.withColumnRenamed("day", "run_date")
+    )
     return read_results(spark, root)
 
 
@@ -201,15 +199,17 @@ def page_indicator_history(
 ) -> DataFrame:
     """Typed indicators per fund and fetch day from the latest complete page of that day.
 
-    Written partitioned by fetch_day; a rerun replaces only the days it produces.
+    Written partitioned by fetch_day; a rerun replaces the days of the crawl
+    store, and a day that no longer has a complete page becomes empty.
     """
     keys = dict(fund_keys(), fetch_day=F.to_date("fetched_at"))
-    latest = P.latest_complete_texts(read_fund_pages(spark, tables_dir), keys)
+    pages = read_fund_pages(spark, tables_dir)
+    latest = P.latest_complete_texts(pages, keys)
     typed = type_columns(latest).select("category", "symbol", "fetch_day", "page_id", *INDICATORS)
     path = history_dir or new_work_dir(spark, "page_indicator_history")
-    sinks.write_partitions(typed, path, "fetch_day")
-    back = spark.read.option("basePath", path).parquet(path)
-    return back.select("category", "symbol", F.col("fetch_day").cast("date").alias("fetch_day"), "page_id", *INDICATORS)
+    days = pages.select(F.to_date("fetched_at").alias("fetch_day")).where("fetch_day is not null")
+    sinks.replace_partitions(typed, path, "fetch_day", days)
+    return sinks.read_partitioned(spark, path, typed.schema).select(*typed.columns)
 
 
 def universe_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlens.plans.fundamentals import RANKED_COLUMNS, backfill_rankings, screen_fundamentals
@@ -50,10 +49,6 @@ def screen_backfill(spark: SparkSession, tables_dir: str, root: str | None = Non
     """
     root = root or new_work_dir(spark, "rankings")
     ranked = backfill_rankings(spark, tables_dir)
-    sinks.write_partitions(ranked, root, "run_date")
-    dates = read_fund_snapshots(spark, tables_dir).select("run_date").distinct()
-    written = read_results(spark, root).select("run_date").distinct()
-    empty = [r.run_date for r in dates.join(written, "run_date", "left_anti").collect()]
-    for day in empty:
-        sinks.write_dated(ranked.limit(0), root, day)
+    dates = read_fund_snapshots(spark, tables_dir).select("run_date")
+    sinks.replace_partitions(ranked, root, "run_date", dates)
     return read_results(spark, root)

@@ -10,18 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-# The eleven indicators scraped per fund, in page order, with their output type.
-DOUBLE_INDICATORS = (
-    "price",
-    "dividend_yield",
-    "return_12m",
-    "book_value_per_share",
-    "price_to_book",
-    "cash",
-    "dy_cagr",
-    "value_cagr",
-)
-LONG_INDICATORS = ("holders",)
+# The eleven indicators scraped per fund, in page order.
 INDICATORS = (
     "price",
     "dividend_yield",
