@@ -88,14 +88,21 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return ledger.where(F.col("quarantine_reason").isNotNull()).select(*BAR_COLUMNS, "quarantine_reason")
 
 
+def quarantine_table(root: str) -> str:
+    return f"{root.rstrip('/')}.quarantine"
+
+
 def bars_curate(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Build the curated bars table from every delivery and read its valid rows back.
 
+    Invalid bars also go to a quarantine table beside it, with their reasons.
+
     The input is read with a declared schema; the table is written partitioned
     by trade_date and replaced as a whole, so a rerun leaves it unchanged.
     """
     root = root or new_work_dir(spark, "bars")
     write_bar_ledger(curate_bars(read_price_bars(spark, tables_dir)), root)
+    sinks.write_snapshot(read_quarantine(spark, root), quarantine_table(root))
     return read_curated(spark, root)
 
 

@@ -45,8 +45,10 @@ def typed_run(spark: SparkSession, tables_dir: str, run_date: dt.date = SNAPSHOT
     return type_columns(latest_exports(raw))
 
 
-def screened_run(spark: SparkSession, tables_dir: str, run_date: dt.date = SNAPSHOT_RUN_DATE) -> DataFrame:
-    return apply_screen(typed_run(spark, tables_dir, run_date), SCREEN_BOUNDS)
+def screened_run(
+    spark: SparkSession, tables_dir: str, run_date: dt.date = SNAPSHOT_RUN_DATE, bounds: dict = SCREEN_BOUNDS
+) -> DataFrame:
+    return apply_screen(typed_run(spark, tables_dir, run_date), bounds)
 
 
 # Scan, clean and type -------------------------------------------------------
@@ -122,9 +124,16 @@ def attach_scores(spark: SparkSession, tables_dir: str, run_date: dt.date = SNAP
     return screened.join(scores, "snapshot_id", "inner").select("snapshot_id", *KEYS, *INDICATORS, "score")
 
 
-def _scored_run(spark: SparkSession, tables_dir: str, run_date: dt.date, normalize: bool = False) -> DataFrame:
-    screened = screened_run(spark, tables_dir, run_date).select("snapshot_id", *KEYS, *INDICATORS)
-    return ranking.gaussian_ahp_scores(screened, CRITERIA, normalize=normalize)
+def _scored_run(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: dt.date,
+    normalize: bool = False,
+    bounds: dict = SCREEN_BOUNDS,
+    criteria: dict = CRITERIA,
+) -> DataFrame:
+    screened = screened_run(spark, tables_dir, run_date, bounds).select("snapshot_id", *KEYS, *INDICATORS)
+    return ranking.gaussian_ahp_scores(screened, criteria, normalize=normalize)
 
 
 def top_k(spark: SparkSession, tables_dir: str, run_date: dt.date = SNAPSHOT_RUN_DATE) -> DataFrame:
@@ -142,10 +151,17 @@ def ordinal_rank(spark: SparkSession, tables_dir: str, run_date: dt.date = SNAPS
 # End-to-end rankings ---------------------------------------------------------
 
 
-def screen_fundamentals(spark: SparkSession, tables_dir: str, run_date: dt.date = SNAPSHOT_RUN_DATE) -> DataFrame:
-    """Clean, type, screen and rank one run; the top ten with score and rank."""
-    scored = _scored_run(spark, tables_dir, run_date)
-    return ranking.ordinal_rank(scored, RANKING_LIMIT).select(*RANKED_COLUMNS)
+def screen_fundamentals(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: dt.date = SNAPSHOT_RUN_DATE,
+    bounds: dict = SCREEN_BOUNDS,
+    criteria: dict = CRITERIA,
+    limit: int | None = RANKING_LIMIT,
+) -> DataFrame:
+    """Clean, type, screen and rank one run; the best ``limit`` funds with score and rank."""
+    scored = _scored_run(spark, tables_dir, run_date, bounds=bounds, criteria=criteria)
+    return ranking.ordinal_rank(scored, limit).select(*RANKED_COLUMNS)
 
 
 def gaussian_ahp_rank(spark: SparkSession, tables_dir: str, run_date: dt.date = SNAPSHOT_RUN_DATE) -> DataFrame:

@@ -17,7 +17,8 @@ from fundlens.operators import signals as S
 from fundlens.operators.latest import global_row_number
 from fundlens.operators.averages import log_return_expr, rolling_volatility_expr, with_ewma, with_sma, annual_volatility_agg
 from fundlens.plans.fundamentals import backfill_rankings, screen_fundamentals
-from fundlens.settings import CROSSOVER, LARRY_WILLIAMS, PRICE_AS_OF, VOLATILITY_PERIOD
+from fundlens.runtime import cut_lineage
+from fundlens.settings import CROSSOVER, LARRY_WILLIAMS, PRICE_AS_OF, SNAPSHOT_RUN_DATE, VOLATILITY_PERIOD
 from fundlens.sources.tables import read_fund_snapshots, read_price_bars, read_quote_panel
 
 BAR_OUTPUT = ("symbol", "trade_date", "open", "high", "low", "close", "volume", "ingested_at", "bar_id")
@@ -44,9 +45,9 @@ def strip_exchange_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def shortlist_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered bars of the funds on the flagship shortlist."""
-    shortlist = screen_fundamentals(spark, tables_dir).select(F.col("symbol").alias("_fund"))
+def shortlist_history(spark: SparkSession, tables_dir: str, run_date: dt.date = SNAPSHOT_RUN_DATE) -> DataFrame:
+    """Delivered bars of the funds on the run's shortlist."""
+    shortlist = screen_fundamentals(spark, tables_dir, run_date).select(F.col("symbol").alias("_fund"))
     bars = read_price_bars(spark, tables_dir).withColumn("_fund", B.strip_suffix(F.col("symbol")))
     # The shortlist holds at most the ranking limit of rows.
     return bars.join(F.broadcast(shortlist), "_fund", "left_semi").select(*BAR_OUTPUT)
@@ -155,16 +156,22 @@ def annual_volatility(spark: SparkSession, tables_dir: str, as_of: dt.date = PRI
     return rows.groupBy("symbol").agg(annual_volatility_agg(counted).alias("annual_volatility"))
 
 
-def _report(aligned: DataFrame, full_history: bool = False) -> DataFrame:
-    report = S.setup_report(aligned, full_history=full_history)
+def _report(aligned: DataFrame, **settings) -> DataFrame:
+    report = S.setup_report(aligned, **settings)
     return report.select(
         B.strip_suffix(F.col("symbol")).alias("symbol"), "larry_williams", "ma_crossover", "annual_volatility"
     )
 
 
-def setup_report(spark: SparkSession, tables_dir: str, as_of: dt.date = PRICE_AS_OF) -> DataFrame:
+def setup_report(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = PRICE_AS_OF,
+    lw: dict = LARRY_WILLIAMS,
+    co: dict = CROSSOVER,
+) -> DataFrame:
     """Both setups and volatility per fund over the trailing year."""
-    return _report(aligned_bars(spark, tables_dir, as_of))
+    return _report(aligned_bars(spark, tables_dir, as_of), lw=lw, co=co)
 
 
 def setup_report_full_history(spark: SparkSession, tables_dir: str, as_of: dt.date = PRICE_AS_OF) -> DataFrame:
@@ -189,9 +196,12 @@ def shortlist_report(spark: SparkSession, tables_dir: str, funds: DataFrame, as_
     return _report(B.aligned_window(bars, as_of, funds=funds.select("symbol")))
 
 
-def shortlist_signals(spark: SparkSession, tables_dir: str, as_of: dt.date = PRICE_AS_OF) -> DataFrame:
-    """The flagship ranking with each fund's setup report attached."""
-    ranked = screen_fundamentals(spark, tables_dir)
+def shortlist_signals(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = PRICE_AS_OF, run_date: dt.date = SNAPSHOT_RUN_DATE
+) -> DataFrame:
+    """The run's ranking with each fund's setup report attached."""
+    # The few ranked rows are used three times, so they are computed once.
+    ranked = cut_lineage(screen_fundamentals(spark, tables_dir, run_date))
     report = shortlist_report(spark, tables_dir, ranked, as_of)
     return ranked.join(report, "symbol", "left").select(*ranked.columns, "larry_williams", "ma_crossover", "annual_volatility")
 
