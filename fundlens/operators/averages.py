@@ -36,6 +36,11 @@ def _decay(span: int) -> float:
     return 1.0 - 2.0 / (span + 1.0)
 
 
+def _folded(totals: str, field: str, decay: float) -> Column:
+    """Sum of a field over the blocks of ``totals``, each decayed by the blocks after it."""
+    return F.aggregate(totals, F.lit(0.0), lambda total, block: total * F.lit(decay) + block[field])
+
+
 def with_ewma(
     df: DataFrame,
     spans: Sequence[int],
@@ -51,10 +56,9 @@ def with_ewma(
     previous average; rows before the first value are NULL.
 
     Rows are cut into blocks of ``L`` rows with ``b^L <= e^-40``. Inside a block
-    the sums are running window sums whose weights stay within ``e^40``; the
-    block before contributes its total decayed by the row's age. What is older
-    weighs below ``e^-40``, less than half the last digit of a double, so adding
-    it could not change a result. No weight can overflow.
+    the sums are running window sums whose weights stay within ``e^40``. The
+    totals of all earlier blocks, one entry per block, are folded in order and
+    decayed by the row's age. No weight can overflow.
     """
     w = Window.partitionBy(*keys).orderBy(order)
     cur = df.withColumn("_i", F.row_number().over(w) - 1).withColumn(
@@ -81,10 +85,12 @@ def with_ewma(
             .withColumn(f"_ta{span}", F.sum(tail * F.col("_x")).over(blk))
             .withColumn(f"_tb{span}", F.sum(tail * F.col("_m")).over(blk))
         )
-        prev = Window.partitionBy(*keys).orderBy(f"_c{span}").rangeBetween(-1, -1)
-        carry = F.pow(F.lit(b), p + 1)
-        num = F.col(f"_la{span}") + carry * F.coalesce(F.max(f"_ta{span}").over(prev), F.lit(0.0))
-        den = F.col(f"_lb{span}") + carry * F.coalesce(F.max(f"_tb{span}").over(prev), F.lit(0.0))
+        # Earlier blocks are full, so each has one last row to carry its totals.
+        earlier = Window.partitionBy(*keys).orderBy(f"_c{span}").rangeBetween(Window.unboundedPreceding, -1)
+        totals = F.when(p == block - 1, F.struct(F.col(f"_ta{span}").alias("x"), F.col(f"_tb{span}").alias("m")))
+        cur = cur.withColumn(f"_t{span}", F.collect_list(totals).over(earlier))
+        num = F.col(f"_la{span}") + F.pow(F.lit(b), p + 1) * _folded(f"_t{span}", "x", b**block)
+        den = F.col(f"_lb{span}") + F.pow(F.lit(b), p + 1) * _folded(f"_t{span}", "m", b**block)
         cur = cur.withColumn(f"_r{span}", F.when(F.col(value).isNotNull(), num / den))
         extra.append(tag)
     fill = w.rowsBetween(Window.unboundedPreceding, 0)

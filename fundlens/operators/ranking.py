@@ -34,9 +34,9 @@ def _attach(df: DataFrame, stats: DataFrame, group_by: Sequence[str]) -> DataFra
     if group_by:
         # One row per group; Spark sizes it at run time and broadcasts it when small.
         return df.join(stats, list(group_by), "left")
-    # A single row: each statistic becomes a scalar subquery. Spark merges them
-    # into one aggregate job and inlines the values, so no join is planned.
-    return df.select("*", *[stats.select(c).scalar().alias(c) for c in stats.columns])
+    # A single row: one scalar subquery returns all statistics, so no join is planned.
+    row = stats.select(F.struct(*stats.columns)).scalar()
+    return df.select("*", row.alias("_stats")).select(*df.columns, *[F.col("_stats")[c].alias(c) for c in stats.columns])
 
 
 def normalize_criteria(
