@@ -188,14 +188,45 @@ def category_ranking(spark: SparkSession, tables_dir: str, run_date: dt.date = S
     return ranked.select(*RANKED_COLUMNS)
 
 
+def screened_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funds that pass the screen on each run date, from the latest export of that date."""
+    typed = type_columns(latest_exports(read_fund_snapshots(spark, tables_dir)))
+    return apply_screen(typed, SCREEN_BOUNDS).select("run_date", *KEYS, *INDICATORS)
+
+
 def backfill_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-ten ranking of every run date, statistics computed per date."""
-    typed = type_columns(latest_exports(read_fund_snapshots(spark, tables_dir)))
-    screened = apply_screen(typed, SCREEN_BOUNDS).select("run_date", *KEYS, *INDICATORS)
+    screened = screened_history(spark, tables_dir)
     ranked = ranking.gaussian_ahp_rank(screened, CRITERIA, RANKING_LIMIT, group_by=("run_date",))
     return ranked.select("run_date", *RANKED_COLUMNS)
 
 
+def ranking_explained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each criterion adds to the score of each fund in the weekly top tens.
+
+    One row per ranked fund and criterion. Weights come from all screened funds
+    of the run date. Where they are undefined they are NULL and add 0. The
+    contributions of a fund sum to its score.
+    """
+    by_date, names = ("run_date",), tuple(CRITERIA)
+    matrix = ranking.decision_matrix(screened_history(spark, tables_dir), CRITERIA, keys=by_date)
+    weights = ranking.criterion_weights(ranking.gaussian_factors(matrix, names, by_date), names, by_date)
+    parts = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("criterion"),
+                F.col(f"ranked.{c}").cast("double").alias("value"),
+                F.col(f"weights.{c}").alias("weight"),
+            )
+            for c in names
+        ]
+    )
+    ranked = backfill_rankings(spark, tables_dir).alias("ranked")
+    return ranked.join(weights.alias("weights"), "run_date").select(
+        "run_date", "rank", "category", "symbol", F.inline(parts)
+    ).withColumn("contribution", F.coalesce(F.col("value") * F.col("weight"), F.lit(0.0)))
+
+
 # Run-over-run analytics --------------------------------------------------------
 
 
