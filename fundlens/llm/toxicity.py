@@ -1,17 +1,18 @@
 """Toxicity scores from the nearest labelled examples.
 
 A bounded sample of labelled documents teaches which words, and which beginnings
-of words, mark toxic texts: terms are taken one by one, each for the toxic
-examples that the terms before it leave unexplained, until chance could explain
-the rest. Examples and documents become TF-IDF vectors over these terms. An
-inverted index finds each document's nearest examples by exact cosine. It keeps
-the largest weight of every term in each block of examples, so blocks that can't
-hold a nearer example are skipped. The neighbours vote with the square of their
-cosine, next to the share of toxic examples among those without any marked term.
+of words, mark toxic texts: every term that stands in toxic examples more often
+than chance explains. Examples and documents become TF-IDF vectors over these
+terms. An inverted index finds each document's nearest examples by exact cosine.
+It keeps the largest weight of every term in each block of examples, so blocks
+that can't hold a nearer example are skipped. The neighbours vote with the square
+of their cosine, next to the share of toxic examples among those without any
+marked term.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 import math
 from collections.abc import Iterator
@@ -19,15 +20,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.tables import id_and_text, map_batches, read_table
+from fundlens.llm.tables import id_and_text, map_batches, read_table, saved
 from fundlens.llm.word_hashes import NOT_ALNUM, Words, batch_words, prefix_hashes
 
 #: At most this many labelled documents are learned from.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 4096
 #: Beginnings of words that count as terms, in bytes.
 PREFIXES = (4, 5, 6, 7, 8)
 #: Number of terms that may be taken although they mark nothing.
@@ -36,6 +37,8 @@ CHANCE = 1.0
 PURITY = 0.8
 NEIGHBOURS = 15
 BLOCK_EXAMPLES = 64
+#: So many blocks are read at first, and twice as many each time after that.
+FIRST_BLOCKS = 4
 FOLDS = 5
 TOXIC_SCORE = 0.5
 
@@ -64,12 +67,12 @@ def document_terms(text: pa.Array) -> Iterator[tuple[Words, list[np.ndarray]]]:
         yield words, [words.hash, *(prefix_hashes(words, n) for n in PREFIXES)]
 
 
-def surprise(toxic, total, all_toxic, everything, log=np.log, most=np.maximum):
+def surprise(toxic: Column, total: Column, all_toxic: Column, everything: Column) -> Column:
     """Log-likelihood ratio of a term: how badly chance explains that ``toxic``
-    of the ``total`` examples that hold it are toxic. Takes arrays or columns."""
+    of the ``total`` examples that hold it are toxic."""
 
-    def weigh(x):
-        return x * log(most(x, 1.0))
+    def weigh(x: Column) -> Column:
+        return x * F.log(F.greatest(x, F.lit(1.0)))
 
     return 2.0 * (
         weigh(toxic)
@@ -84,9 +87,12 @@ def surprise(toxic, total, all_toxic, everything, log=np.log, most=np.maximum):
     )
 
 
-def candidate_terms(examples: DataFrame, toxic: int, total: int) -> tuple[np.ndarray, int]:
-    """Hashes of up to MAX_TERMS terms most typical of toxic examples, and how
-    many terms there are in all."""
+def marking_terms(examples: DataFrame, toxic: int, total: int) -> np.ndarray:
+    """Hashes of all terms that mark toxic examples, the most typical first.
+
+    Each term is judged on all examples, whatever other terms they hold, so a
+    word counts even if it mostly stands beside a more frequent one.
+    """
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         found, marks = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
@@ -104,19 +110,13 @@ def candidate_terms(examples: DataFrame, toxic: int, total: int) -> tuple[np.nda
     terms = counted.where("term != 0").groupBy("term").agg(
         F.sum("n").cast("double").alias("n"), F.sum("n_toxic").cast("double").alias("n_toxic")
     )
-    score = surprise(
-        F.col("n_toxic"), F.col("n"), F.lit(float(toxic)), F.lit(float(total)), F.log, lambda x, y: F.greatest(x, F.lit(y))
-    )
-    seen = Observation()
-    best = (
-        terms.observe(seen, F.count(F.lit(1)).alias("terms"))
-        .where((F.col("n_toxic") * total > F.col("n") * toxic) & (F.col("n_toxic") >= F.col("n") * PURITY / 2))
-        .orderBy(F.desc(score), "term")
-        .limit(MAX_TERMS)
-        .select("term")
-        .collect()
-    )
-    return np.array([r["term"] for r in best], dtype=np.int64).view(np.uint64), seen.get["terms"]
+    terms = saved(terms, "term_counts")
+    least = 2 * math.log(max(1, terms.count()) / CHANCE)
+    score = surprise(F.col("n_toxic"), F.col("n"), F.lit(float(toxic)), F.lit(float(total)))
+    marks = (F.col("n_toxic") >= F.col("n") * PURITY) & (F.col("n_toxic") * total > F.col("n") * toxic) & (score > least)
+    # A term must stand in several of a bounded number of examples.
+    found = terms.where(marks).orderBy(F.desc(score), "term").select("term").toArrow()
+    return found["term"].to_numpy().view(np.uint64)
 
 
 class Vocabulary:
@@ -142,56 +142,61 @@ class Vocabulary:
             yield from rows
 
 
-def choose_terms(held: np.ndarray, toxic: np.ndarray, all_toxic: int, total: int, least: float) -> list[int]:
-    """Columns of ``held`` (examples x terms) that explain the toxic examples.
-
-    Each term is judged on the examples that hold none of those chosen before,
-    so words that merely accompany a marked term in copies of one text add nothing.
-    """
-    chosen = []
-    while True:
-        n_toxic, n = held[toxic].sum(axis=0, dtype=float), held.sum(axis=0, dtype=float)
-        marks = (n_toxic >= PURITY * n) & (n_toxic * total > n * all_toxic)
-        score = np.where(marks, surprise(n_toxic, n, float(all_toxic), float(total)), 0)
-        best = int(np.argmax(score)) if score.size else 0
-        if not score.size or score[best] <= least:
-            return chosen
-        chosen.append(best)
-        left = ~held[:, best]
-        all_toxic -= int(n_toxic[best])
-        total -= int(n[best])
-        held, toxic = held[left], toxic[left]
+def ranges(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` up to its ``end``, one range after another."""
+    size = end - first
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
 @dataclass
 class Scorer:
-    """Labelled examples by term, in blocks of BLOCK_EXAMPLES."""
+    """Postings of labelled examples by term, in runs of one block each."""
 
     terms: np.ndarray
     idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    #: Weight of each term in each example, and the largest one in each block.
+    #: First run of each term, and the end of the last one.
+    runs: np.ndarray
+    #: Block of each run, the largest weight in it, and its first posting.
+    block: np.ndarray
+    highest: np.ndarray
     postings: np.ndarray
-    block_max: np.ndarray
+    #: Example of each posting, and the term's weight there.
+    place: np.ndarray
+    weight: np.ndarray
     #: Share of toxic examples among those without any of the terms.
     unmarked: float
 
     def __post_init__(self):
         self.vocabulary = Vocabulary(self.terms)
-        self.known = functools.lru_cache(maxsize=100_000)(self._score)
+        self.known = functools.lru_cache(maxsize=2_000)(self._score)
 
     def nearest(self, terms: list[int], weights: np.ndarray) -> list[tuple[float, int]]:
         """Cosine and place of the nearest examples, ties to the earlier place."""
-        bounds = weights @ self.block_max[terms]
+        terms = np.array(terms)
+        first, end = self.runs[terms], self.runs[terms + 1]
+        runs, weights = ranges(first, end), np.repeat(weights, end - first)
+        bounds = np.bincount(self.block[runs], weights * self.highest[runs])
+        order = np.argsort(-bounds, kind="stable")
         best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(best) == NEIGHBOURS and bounds[block] < -best[-1][0] - 1e-6):
+        done, step = 0, FIRST_BLOCKS
+        while done < len(order):
+            least = -best[-1][0] - 1e-6 if len(best) == NEIGHBOURS else 0
+            blocks = order[done : done + step]
+            blocks = blocks[(bounds[blocks] > 0) & (bounds[blocks] >= least)]
+            if not len(blocks):
                 break
-            start = int(block) * BLOCK_EXAMPLES
-            cosines = weights @ self.postings[terms, start : start + BLOCK_EXAMPLES]
-            best += [(-round(float(c), 6), start + i) for i, c in enumerate(cosines) if c > 0]
-            best = sorted(best)[:NEIGHBOURS]
+            chosen = np.zeros(len(bounds), dtype=bool)
+            chosen[blocks] = True
+            own = chosen[self.block[runs]]
+            first, end = self.postings[runs[own]], self.postings[runs[own] + 1]
+            at = ranges(first, end)
+            cosines = np.round(np.bincount(self.place[at], np.repeat(weights[own], end - first) * self.weight[at]), 6)
+            near = np.flatnonzero(cosines)
+            near = near[np.argsort(-cosines[near], kind="stable")[:NEIGHBOURS]]
+            best = sorted(best + list(zip((-cosines[near]).tolist(), near.tolist())))[:NEIGHBOURS]
+            done, step = done + step, 2 * step
         return [(-c, i) for c, i in best]
 
     def _score(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list[int]]:
@@ -216,38 +221,41 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> Score
     examples = labelled_examples(docs, labels, most)
     sizes = examples.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.col("toxic").cast("int")), F.lit(0)).alias("toxic"))
     total, all_toxic = sizes.first()
-    terms, tested = candidate_terms(examples, all_toxic, total) if 0 < all_toxic < total else (np.zeros(0, np.uint64), 1)
-    candidates = Vocabulary(terms)
+    terms = marking_terms(examples, all_toxic, total) if 0 < all_toxic < total else np.zeros(0, np.uint64)
+    vocabulary = Vocabulary(terms)
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts = list(candidates.counts(batch["text"]))
+        counts = [dict(sorted(c.items())) for c in vocabulary.counts(batch["text"])]
         keys = pa.array([list(c) for c in counts], pa.list_(pa.int32()))
         values = pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))
         return pa.record_batch([batch["doc_id"], batch["toxic"], keys, values], ["doc_id", "toxic", "terms", "counts"])
 
     schema = "doc_id long, toxic boolean, terms array<int>, counts array<int>"
-    # At most `most` examples, each with terms from a bounded list.
-    rows = map_batches(examples, describe, schema).where(F.size("terms") > 0).orderBy("doc_id").toArrow().to_pylist()
-    held = np.zeros((len(rows), len(terms)), dtype=np.uint16)
-    for i, row in enumerate(rows):
-        held[i, row["terms"]] = np.minimum(row["counts"], 65535)
-    toxic = np.array([r["toxic"] for r in rows], dtype=bool)
-    chosen = choose_terms(held > 0, toxic, all_toxic, total, 2 * math.log(max(1, tested) / CHANCE))
-    return build_scorer(terms[chosen], held[:, chosen], toxic, np.array([r["doc_id"] for r in rows], np.int64), all_toxic, total)
-
-
-def build_scorer(terms: np.ndarray, held: np.ndarray, toxic: np.ndarray, ids: np.ndarray, all_toxic: int, total: int) -> Scorer:
-    """Index the examples whose counts are the rows of ``held``, similar ones together."""
-    marked = np.flatnonzero(held.any(axis=1))
-    order = marked[np.lexsort(held[marked].T)] if held.shape[1] else marked
-    held, toxic, ids = held[order], toxic[order], ids[order]
-    idf = np.log((1 + total) / (1 + (held > 0).sum(axis=0))) + 1
-    weights = np.where(held > 0, 1 + np.log(np.maximum(held, 1)), 0) * idf
-    weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12)
-    blocks = np.arange(0, len(weights), BLOCK_EXAMPLES)
-    highest = np.maximum.reduceat(weights, blocks, axis=0) if len(weights) else weights
-    rest = total - len(held)
-    return Scorer(terms, idf, ids, toxic, weights.T.copy(), highest.T.copy(), (all_toxic - int(toxic.sum())) / (rest + 1))
+    # At most `most` examples. Those that share their most typical terms come together.
+    marked = map_batches(examples, describe, schema).where(F.size("terms") > 0).orderBy("terms", "doc_id").toArrow()
+    return build_scorer(terms, marked, all_toxic, total)
+
+
+def build_scorer(terms: np.ndarray, marked: pa.Table, all_toxic: int, total: int) -> Scorer:
+    """Index the examples ``marked`` (``doc_id, toxic, terms, counts``) by their terms."""
+    toxic = marked["toxic"].to_numpy()
+    place = np.repeat(np.arange(len(toxic)), pc.list_value_length(marked["terms"]).to_numpy())
+    term, count = (pc.list_flatten(marked[c]).to_numpy() for c in ("terms", "counts"))
+    idf = np.log((1 + total) / (1 + np.bincount(term, minlength=len(terms)))) + 1
+    weight = (1 + np.log(count)) * idf[term]
+    weight /= np.sqrt(np.bincount(place, weight * weight))[place]
+
+    order = np.lexsort((place, term))
+    term, place, weight = term[order], place[order], weight[order]
+    block = place // BLOCK_EXAMPLES
+    new = np.ones(len(term), dtype=bool)
+    new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
+    first = np.flatnonzero(new)
+    highest = np.maximum.reduceat(weight, first) if len(first) else weight
+    runs = np.searchsorted(term[first], np.arange(len(terms) + 1))
+    unmarked = (all_toxic - int(toxic.sum())) / (total - len(toxic) + 1)
+    ids = marked["doc_id"].to_numpy()
+    return Scorer(terms, idf, ids, toxic, runs, block[first], highest, np.append(first, len(term)), place, weight, unmarked)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -277,8 +285,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def sent(docs: DataFrame, scorer: Scorer):
     """A function that gives tasks the scorer, sent to each executor once. Its
-    size is bounded by the numbers of examples and terms."""
-    fields = (scorer.terms, scorer.idf, scorer.ids, scorer.toxic, scorer.postings, scorer.block_max, scorer.unmarked)
+    size is bounded by the number of examples."""
+    fields = [getattr(scorer, f.name) for f in dataclasses.fields(scorer)]
     data = docs.sparkSession.sparkContext.broadcast(fields)
     built: list[Scorer] = []
 

@@ -202,6 +202,32 @@ def test_toxicity_on_held_out_labels(spark):
     assert toxicity.toxicity_scores(table.drop("toxic"), table.select("doc_id", "toxic").limit(0)).where("score != 0").isEmpty()
 
 
+def test_toxic_words_count_beside_each_other(spark):
+    """Two words that always come together in labelled texts each mark a text on their own."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(words(rng, 80) + ["vilest", "ghastly"] * (i % 6 == 0)), int(i % 6 == 0)) for i in range(600)]
+    rows += [(1000 + i, " ".join(words(rng, 80) + [w]), None) for i, w in enumerate(["vilest", "ghastly", "harmless"])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.toxicity_scores(table.drop("toxic"), table.select("doc_id", "toxic")).where("doc_id >= 1000")
+    same(found.select("doc_id", "predicted").collect(), [(1000, 1), (1001, 1), (1002, 0)])
+
+
+def test_nearest_examples_equal_full_comparison():
+    rng = np.random.default_rng(6)
+    held = rng.poisson(0.1, (900, 40))
+    held = held[held.any(axis=1)]
+    lists = [[row[row > 0].tolist() for row in x] for x in (np.where(held > 0, np.arange(1, 41), 0), held)]
+    marked = pa.table({"doc_id": np.arange(len(held)), "toxic": held[:, 0] > 0, "terms": [[t - 1 for t in r] for r in lists[0]], "counts": lists[1]})
+    scorer = toxicity.build_scorer(np.arange(40, dtype=np.uint64), marked, int((held[:, 0] > 0).sum()), 1000)
+    weights = np.where(held > 0, 1 + np.log(np.maximum(held, 1)), 0) * scorer.idf
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    for row in weights[:50]:
+        terms = np.flatnonzero(row)
+        cosines = np.round(weights @ row, 6)
+        expected = sorted(-cosines[cosines > 0])[: toxicity.NEIGHBOURS]
+        assert np.allclose([-c for c, _ in scorer.nearest(terms.tolist(), row[terms])], expected, atol=2e-6)
+
+
 def test_shortages_go_to_siblings_first(spark):
     supply = [("web", "en", "a", 100), ("web", "de", "b", 1000), ("books", "en", "c", 1000)]
     sources = spark.createDataFrame(supply, "_domain string, _lang string, _source string, tokens long")
