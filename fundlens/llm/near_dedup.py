@@ -11,7 +11,9 @@ texts are first compared with one leader, which joins most copies. Buckets that
 still span several groups are packed into chunks of bounded size. Signatures of
 two chunks are compared at once, and only pairs of different groups that agree
 in enough parts come out, each from one of their buckets. A pair counts when its
-true multiset overlap, counted on the texts, reaches the threshold.
+true multiset overlap, counted on the texts, reaches the threshold. A pair whose
+signatures agree in almost all parts stands for all pairs between its two groups.
+If its texts turn out to differ too much, those other pairs are compared as well.
 """
 
 from __future__ import annotations
@@ -178,10 +180,16 @@ def fine_sketches(contents: DataFrame) -> DataFrame:
     return map_batches(contents.select("node", "text"), sign, "node long, sketch binary")
 
 
-def pairs_between(one: pa.ListScalar, two: pa.ListScalar, bucket: int, leader: int) -> tuple[np.ndarray, np.ndarray]:
+def pairs_between(
+    one: pa.ListScalar, two: pa.ListScalar, bucket: int, leader: int, joining: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Nodes of agreeing pairs from two chunks of a bucket, but for pairs of one
     group, pairs with the leader, and pairs whose first common bucket is another.
-    Groups that a surely similar pair joins count as one from then on."""
+
+    With ``joining``, groups that a surely similar pair joins count as one from
+    then on. Such pairs come out of every bucket in which they join groups, and
+    the third array marks them.
+    """
 
     def fields(chunk):
         own = chunk.values
@@ -190,28 +198,34 @@ def pairs_between(one: pa.ListScalar, two: pa.ListScalar, bucket: int, leader: i
         return own.field("node").to_numpy(), own.field("component").to_numpy(), sketch, bands
 
     (nodes, groups, sketches, bands), (others, other_groups, other_sketches, other_bands) = fields(one), fields(two)
-    found = [np.zeros((0, 2), np.int64)]
+    found = [np.zeros((0, 3), np.int64)]
     groups, other_groups = groups.copy(), other_groups.copy()
     for i in np.flatnonzero(nodes != leader):
         near = np.flatnonzero((other_groups != groups[i]) & (others != leader))
         # A few parts rule out most texts.
         near = near[(other_sketches[near, :PARTS] == sketches[i, :PARTS]).sum(axis=1) >= LEAST_AGREEING]
         agreeing_parts = (other_sketches[near] == sketches[i]).sum(axis=1)
-        near, sure = near[agreeing_parts >= LEAST_FINE], near[agreeing_parts >= SURELY_FINE]
+        near, sure = near[agreeing_parts >= LEAST_FINE], near[agreeing_parts >= SURELY_FINE] if joining else near[:0]
         if len(sure):
             joined, first = np.unique(other_groups[sure], return_index=True)
-            near = np.append(near[~np.isin(other_groups[near], joined)], sure[first])
+            near, sure = near[~np.isin(other_groups[near], joined)], sure[first]
             groups[np.isin(groups, joined)] = groups[i]
             other_groups[np.isin(other_groups, joined)] = groups[i]
         shared = bands[i] == other_bands[near]
         near = near[bands[i][shared.argmax(axis=1)] == bucket] if len(near) else near
-        found.append(np.stack([np.minimum(nodes[i], others[near]), np.maximum(nodes[i], others[near])], axis=1))
+        other, joins = others[np.append(near, sure)], np.repeat([0, 1], [len(near), len(sure)])
+        found.append(np.stack([np.minimum(nodes[i], other), np.maximum(nodes[i], other), joins], axis=1))
     pairs = np.unique(np.concatenate(found), axis=0)
-    return pairs[:, 0], pairs[:, 1]
+    return pairs[:, 0], pairs[:, 1], pairs[:, 2] > 0
 
 
-def pairs_across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame, contents: DataFrame) -> DataFrame:
-    """Agreeing pairs of texts that share a bucket but aren't in one group yet."""
+def pairs_across_groups(
+    members: DataFrame, groups: DataFrame, texts: DataFrame, contents: DataFrame, joining: bool = True
+) -> DataFrame:
+    """``a, b, joins`` of agreeing texts that share a bucket but aren't in one group yet.
+
+    With ``joining``, a pair that ``joins`` may stand for all pairs between two groups.
+    """
     placed = members.where("n > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spans = placed.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
     apart = saved(placed.join(spans.where("first != last").select("bucket"), "bucket"), "open_buckets")
@@ -226,13 +240,13 @@ def pairs_across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame,
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [
-            pairs_between(batch["texts"][i], batch["others"][i], batch["bucket"][i].as_py(), batch["leader"][i].as_py())
+            pairs_between(batch["texts"][i], batch["others"][i], batch["bucket"][i].as_py(), batch["leader"][i].as_py(), joining)
             for i in range(batch.num_rows)
         ]
-        return pa.record_batch([np.concatenate(side) for side in zip(*found)], ["a", "b"]) if found else None
+        return pa.record_batch([np.concatenate(side) for side in zip(*found)], ["a", "b", "joins"]) if found else None
 
     met = chunks.join(others, "bucket").where("chunk <= other_chunk").select("bucket", "leader", "texts", "others")
-    return map_batches(met, compare, "a long, b long")
+    return map_batches(met, compare, "a long, b long, joins boolean").distinct()
 
 
 def link_groups(members: DataFrame, texts: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
@@ -243,7 +257,17 @@ def link_groups(members: DataFrame, texts: DataFrame, contents: DataFrame, simil
     led = members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = saved(verified(saved(agreeing(led, texts), "near_leaders"), contents, similarity), "leader_links")
     rest = saved(pairs_across_groups(members, components(links), texts, contents), "near_pairs")
-    return components(links.unionByName(saved(verified(rest, contents, similarity), "links")))
+    found = saved(verified(rest, contents, similarity), "links")
+    links = links.unionByName(found)
+    failed = saved(rest.where("joins").join(found, ["a", "b"], "left_anti").select("a", "b"), "failed_joins")
+    if not failed.isEmpty():
+        # Pairs that a failed one stood for lie in the buckets that hold both its texts.
+        places = members.select("bucket", "node")
+        held = failed.join(places.withColumnRenamed("node", "a"), "a").join(places.withColumnRenamed("node", "b"), ["bucket", "b"])
+        again = members.join(held.select("bucket").distinct(), "bucket", "left_semi")
+        left = pairs_across_groups(again, components(links), texts, contents, joining=False).join(rest, ["a", "b"], "left_anti")
+        links = links.unionByName(saved(verified(saved(left, "pairs_left"), contents, similarity), "links_left"))
+    return components(links)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -83,7 +83,8 @@ def test_near_groups_equal_pairwise_comparison(docs, rows):
     same([(r.doc_id,) for r in near_dedup.drop_near_duplicates(docs).collect()], [(i,) for i in first.values()])
 
 
-def test_large_near_group_with_outliers(spark):
+@pytest.mark.parametrize("similarity", [0.8, 0.9])
+def test_large_near_group_with_outliers(spark, similarity):
     """Copies of one text with more and more changes link up as pairwise comparison says."""
     rng = random.Random(7)
     base, texts = words(rng, 120), []
@@ -96,9 +97,9 @@ def test_large_near_group_with_outliers(spark):
     group = list(range(400))
     for i in range(400):
         for j in range(i):
-            if group[i] != group[j] and near_dedup.overlap(sets[i], sets[j]) >= 0.8:
+            if group[i] != group[j] and near_dedup.overlap(sets[i], sets[j]) >= similarity:
                 group = [group[j] if g == group[i] else g for g in group]
-    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), similarity)
     sizes = sorted(r["count"] for r in found.groupBy("group_id").count().collect())
     assert sizes == sorted(Counter(group).values())
 
