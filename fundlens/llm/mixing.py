@@ -5,8 +5,9 @@ flows down by the weights of siblings. A node never gets more than its documents
 can give in the allowed number of epochs; what it can't use goes to its siblings
 by their weights, and only what a whole branch can't use reaches the branches
 beside it. Each source then repeats its documents for as many whole epochs as
-its share allows, and takes a prefix of the next epoch for the rest. Every epoch
-has its own order, fixed by a seed.
+its share allows, and takes a prefix of the next epoch for the rest. The document
+at the end of the prefix is taken if that brings the source nearer to its share.
+Every epoch has its own order, fixed by a seed.
 
 Only sums per source, and per slice of an epoch, are sorted; the prefix ends in
 one slice, and only that slice's rows are put in order.
@@ -133,9 +134,12 @@ def plan_mixture(rows: DataFrame, budget_share: float, weights: dict[str, float]
     ends = slices.withColumn("before", until - F.col("slice_tokens")).where("before <= rest and before + slice_tokens > rest")
     ends = ends.groupBy("path").agg(F.min(F.struct("slice", "before")).alias("end"))
     inside = placed.join(ends, "path").where("slice = end.slice")
-    reached = F.col("end.before") + F.sum("tokens").over(Window.partitionBy("path").orderBy("place"))
+    order = Window.partitionBy("path").orderBy("place")
+    reached = F.col("end.before") + F.sum("tokens").over(order)
+    # Repeated rows share a place and count as one document.
+    own = F.sum("tokens").over(order.rangeBetween(Window.currentRow, Window.currentRow))
     last = (
-        inside.withColumn("fits", reached <= F.col("rest"))
+        inside.withColumn("fits", reached - own / 2 <= F.col("rest"))
         .groupBy("path")
         .agg(F.max(F.when(F.col("fits"), F.col("place"))).alias("place"), F.first("end.slice").alias("slice"))
         .select("path", F.coalesce("place", F.shiftleft("slice", 63 - SLICE_BITS) - 1).alias("last_place"))

@@ -247,6 +247,13 @@ def test_mixture_fills_its_budget(spark, docs):
     assert mixing.mixed_corpus(docs).columns == docs.columns
 
 
+def test_long_document_fills_its_source(spark):
+    rows = [(i, "word " * (1000 if i == 5 else 10), "en", "src1") for i in range(11)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), budget_share=0.9)
+    # 990 of 1,100 words are wanted, and every choice without the long document has 100 at most.
+    assert mixed.where("doc_id = 5").count() == 1
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     jobs = [exact_dedup.duplicate_groups, near_dedup.near_duplicates, repeated_passages.remove_repeats, mixing.mix, licenses.scan_licences]
