@@ -123,8 +123,8 @@ def with_roles(pages: DataFrame) -> DataFrame:
     """``page_id, url, html, digest, refers_to`` per page, ready to be archived.
 
     Of pages with equal payloads of at least MIN_REVISIT_BYTES, the smallest id
-    keeps its payload and the others refer to it. Pages without an id are kept
-    whole, and so are all rows of an id that several rows share.
+    keeps its payload and the others refer to it, also where several rows share an
+    id. Pages without an id are kept whole.
     """
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -132,18 +132,17 @@ def with_roles(pages: DataFrame) -> DataFrame:
         F.coalesce("html", F.lit("")).alias("html"),
     )
     payload = F.col("html").cast("binary")
-    digests = rows.select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
+    rows = rows.withColumn("digest", F.sha2(payload, 256))
+    digests = rows.select("page_id", "digest", F.octet_length(payload).alias("size"))
     digests = cut_lineage(digests.where(F.col("page_id").isNotNull() & (F.col("size") >= MIN_REVISIT_BYTES)))
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
     revisits = (
         digests.join(first.where("n > 1"), "digest")
         .where("page_id > refers_to")
-        .groupBy("page_id")
-        .agg(F.max("digest").alias("repeated"), F.max("refers_to").alias("refers_to"), F.count(F.lit(1)).alias("n"))
-        .where("n = 1")
-        .drop("n")
+        .select("page_id", "digest", "refers_to")
+        .distinct()
     )
-    return rows.join(revisits, "page_id", "left")
+    return rows.join(revisits, ["page_id", "digest"], "left")
 
 
 def write_pages(pages: DataFrame, folder: str) -> DataFrame:
@@ -156,14 +155,13 @@ def write_pages(pages: DataFrame, folder: str) -> DataFrame:
         def records():
             nonlocal count
             for batch in batches:
-                for row in zip(*(batch.column(c) for c in ("page_id", "url", "html", "repeated", "refers_to"))):
-                    page_id, url, html, repeated, refers_to = (x.as_py() for x in row)
+                for row in zip(*(batch.column(c) for c in ("page_id", "url", "html", "digest", "refers_to"))):
+                    page_id, url, html, digest, refers_to = (x.as_py() for x in row)
                     payload = html.encode()
-                    digest = hashlib.sha256(payload).hexdigest()
-                    revisit = repeated == digest
+                    revisit = refers_to is not None
                     kind = "revisit" if revisit else "response"
                     count += 1
-                    yield record(kind, page_id, url, digest, refers_to if revisit else None, b"" if revisit else payload)
+                    yield record(kind, page_id, url, digest, refers_to, b"" if revisit else payload)
 
         system, root = open_folder(folder)
         system.create_dir(root, recursive=True)

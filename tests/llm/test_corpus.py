@@ -165,6 +165,17 @@ def test_archives_round_trip(spark):
     )
 
 
+def test_repeated_page_rows_are_revisits(spark):
+    long = "<p>" + "same page " * 30
+    pages = [(1, "u", long), (1, "u", long), (2, "u", long), (2, "u", long), (2, "u", "short")]
+    folder = warc.new_work_dir(spark, "test_archive")
+    found = warc.archived_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    same(
+        found.select("page_id", "payload_bytes", "record_type", "refers_to").collect(),
+        [(1, 303, "response", None)] * 2 + [(2, 303, "revisit", 1)] * 2 + [(2, 5, "response", None)],
+    )
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, (rng.normal(size=6) * 10 ** rng.uniform(-1, 1)).tolist()) for i in range(300)]
