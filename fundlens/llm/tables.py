@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.runtime import new_work_dir, table_path
@@ -51,6 +51,34 @@ def keep_rows(docs: DataFrame, digest: Column, kept: DataFrame) -> DataFrame:
     return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)
 
 
+def numbered(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``df`` with each row's ``position`` in its group, from 0, and the group's ``size``.
+
+    Missing values come first and make a group of their own. Rows are sorted in
+    range partitions and saved; a row's position is its place in its partition
+    plus the rows that its group has in earlier ones, so a group may be larger
+    than any task. ``order`` has to tell the rows of a group apart.
+    """
+    placed = saved(
+        df.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumn("_at", F.monotonically_increasing_id())
+        .withColumn("_piece", F.struct(*group, F.shiftright("_at", 33).alias("_part"))),
+        "numbered",
+    )
+    pieces = placed.groupBy("_piece").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    whole = Window.partitionBy(*[F.col("_piece")[c] for c in group])
+    before = F.coalesce(
+        F.sum("_rows").over(whole.orderBy("_piece._part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    pieces = pieces.select(
+        "_piece", (before - F.col("_first")).alias("_shift"), F.sum("_rows").over(whole).alias("size")
+    )
+    return placed.join(pieces, "_piece").select(
+        *df.columns, (F.col("_at") + F.col("_shift")).alias("position"), "size"
+    )
+
+
 def map_batches(
     df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str
 ) -> DataFrame:
