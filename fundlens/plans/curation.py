@@ -8,12 +8,13 @@ invalid winners lets a later merge see that they won, so an older valid
 delivery arriving afterwards cannot bring the pair back.
 
 Merges rewrite only the partitions a batch touches and are idempotent, so a
-replayed or restarted merge gives the same table.
+replayed or restarted merge gives the same table. Each makes a new version of
+the table, and the earlier ones stay readable.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,14 +23,16 @@ from fundlens.operators.bars import BAR_KEYS, DELIVERY_ORDER, latest_deliveries,
 from fundlens.operators.cleaning import coerce_columns as type_columns
 from fundlens.runtime import new_work_dir
 from fundlens.settings import INDICATORS
-from fundlens.sources import sinks
+from fundlens.sources import sinks, versions
 from fundlens.sources.tables import read_fund_snapshots, read_price_bars
+from fundlens.sources.versions import KeyedTable
 
 BAR_COLUMNS = ("symbol", "trade_date", "open", "high", "low", "close", "volume", "ingested_at", "bar_id")
 LEDGER_SCHEMA = T.StructType(
     [f for f in schemas.PRICE_BARS.fields if f.name != "trade_date"]
     + [T.StructField("quarantine_reason", T.StringType(), True), T.StructField("trade_date", T.DateType(), True)]
 )
+BAR_LEDGER = KeyedTable(LEDGER_SCHEMA, BAR_KEYS, DELIVERY_ORDER, "trade_date")
 
 TYPED_KEYS = ("run_date", "category", "symbol")
 TYPED_COLUMNS = (*TYPED_KEYS, "snapshot_id", *INDICATORS)
@@ -42,6 +45,7 @@ TYPED_SCHEMA = T.StructType(
         T.StructField("run_date", T.DateType(), True),
     ]
 )
+TYPED_TABLE = KeyedTable(TYPED_SCHEMA, TYPED_KEYS, ("snapshot_id",), "run_date")
 
 
 def quarantine_reason() -> Column:
@@ -62,29 +66,27 @@ def curate_bars(deliveries: DataFrame) -> DataFrame:
 
 
 def write_bar_ledger(ledger: DataFrame, root: str) -> None:
-    """Replace the whole ledger, about one file per trade date.
+    """Replace the whole ledger, stored by trade date."""
+    versions.rebuild(ledger, root, BAR_LEDGER)
 
-    The rebalance hint clusters rows by date but lets adaptive execution split
-    a date too large for one writer, so a day of a wide universe is written by
-    several tasks.
-    """
-    columns = [f.name for f in LEDGER_SCHEMA.fields]
-    ledger.select(*columns).hint("rebalance", "trade_date").write.mode("overwrite").partitionBy("trade_date").parquet(root)
 
+def merge_bar_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, by_day: bool = False) -> None:
+    """Upsert deliveries into the ledger at ``root`` by (symbol, trade_date).
 
-def merge_bar_deliveries(spark: SparkSession, deliveries: DataFrame, root: str) -> None:
-    """Upsert deliveries into the ledger at ``root`` by (symbol, trade_date)."""
-    batch = with_reason(deliveries)
-    sinks.merge_partitioned(spark, root, batch, LEDGER_SCHEMA, BAR_KEYS, DELIVERY_ORDER, "trade_date")
+    With ``by_day``, the deliveries of each day make a version of their own.
+    """
+    day = F.date_format("ingested_at", "yyyy-MM-dd") if by_day else None
+    versions.merge(with_reason(deliveries), root, BAR_LEDGER, day)
 
 
-def read_curated(spark: SparkSession, root: str) -> DataFrame:
-    ledger = sinks.read_partitioned(spark, root, LEDGER_SCHEMA)
+def read_curated(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """Valid bars of the ledger, now or in an earlier version."""
+    ledger = versions.read_version(spark, root, BAR_LEDGER, version)
     return ledger.where(F.col("quarantine_reason").isNull()).select(*BAR_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    ledger = sinks.read_partitioned(spark, root, LEDGER_SCHEMA)
+    ledger = versions.read_version(spark, root, BAR_LEDGER)
     return ledger.where(F.col("quarantine_reason").isNotNull()).select(*BAR_COLUMNS, "quarantine_reason")
 
 
@@ -113,13 +115,11 @@ def typed_exports(raw: DataFrame) -> DataFrame:
 
 def merge_typed_snapshots(spark: SparkSession, raw_batch: DataFrame, root: str) -> None:
     """Upsert typed exports by (run_date, category, symbol); the larger snapshot_id wins."""
-    sinks.merge_partitioned(
-        spark, root, typed_exports(raw_batch), TYPED_SCHEMA, TYPED_KEYS, ("snapshot_id",), "run_date"
-    )
+    versions.merge(typed_exports(raw_batch), root, TYPED_TABLE)
 
 
 def read_typed_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return sinks.read_partitioned(spark, root, TYPED_SCHEMA).select(*TYPED_COLUMNS)
+    return versions.read_version(spark, root, TYPED_TABLE).select(*TYPED_COLUMNS)
 
 
 def snapshots_typed_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -127,3 +127,34 @@ def snapshots_typed_table(spark: SparkSession, tables_dir: str, root: str | None
     root = root or new_work_dir(spark, "typed_snapshots")
     merge_typed_snapshots(spark, read_fund_snapshots(spark, tables_dir), root)
     return read_typed_snapshots(spark, root)
+
+
+def bars_versions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the deliveries of each day into the bars table and count what each day changed.
+
+    One row per version of the table: the rows ``delivered`` that day, pairs of
+    symbol and trade date ``inserted``, ``replaced`` by another delivery or
+    ``removed`` because their newest delivery is invalid, and the valid ``bars``
+    that the version holds. All versions stay readable under ``root``.
+    """
+    root = root or new_work_dir(spark, "bars_versions")
+    deliveries = read_price_bars(spark, tables_dir)
+    merge_bar_deliveries(spark, deliveries, root, by_day=True)
+
+    # Each version holds all pairs of the trade dates that it touched.
+    states = versions.history(spark, root, BAR_LEDGER).select(
+        *BAR_KEYS, F.col("batch").cast("date").alias("version_date"),
+        F.when(F.col("quarantine_reason").isNull(), F.col("bar_id")).alias("now"),
+    )
+    before = F.lag("now").over(Window.partitionBy(*BAR_KEYS).orderBy("version_date"))
+    changes = states.withColumn("before", before).groupBy("version_date").agg(
+        F.count_if(F.col("before").isNull() & F.col("now").isNotNull()).alias("inserted"),
+        F.count_if(F.col("before") != F.col("now")).alias("replaced"),
+        F.count_if(F.col("before").isNotNull() & F.col("now").isNull()).alias("removed"),
+    )
+    delivered = deliveries.groupBy(F.to_date("ingested_at").alias("version_date")).agg(F.count(F.lit(1)).alias("delivered"))
+    # One row per day, so the running total sees days only.
+    bars = F.sum(F.col("inserted") - F.col("removed")).over(Window.orderBy("version_date"))
+    return delivered.join(changes, "version_date").select(
+        "version_date", "delivered", "inserted", "replaced", "removed", bars.alias("bars")
+    )

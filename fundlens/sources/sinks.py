@@ -1,4 +1,4 @@
-"""Writers: whole snapshots, dated result folders, partitioned upserts.
+"""Writers: whole snapshots, dated result folders and partitions.
 
 Every write goes through Spark's committers, so a lost executor only reruns
 its tasks and a half-written job leaves no visible files.
@@ -7,14 +7,12 @@ its tasks and a half-written job leaves no visible files.
 from __future__ import annotations
 
 import datetime as dt
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundlens.operators.latest import latest_per_key
 from fundlens.runtime import cut_lineage
 
 
@@ -82,70 +80,7 @@ def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).option("basePath", root).parquet(root)
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that system takes it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _file_system(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def merge_journal(root: str) -> str:
-    """Folder beside a merged table that holds merges until they are applied."""
-    return f"{root.rstrip('/')}.merges"
-
-
-def apply_merge(spark: SparkSession, staged: str, root: str, schema: T.StructType, partition_column: str) -> None:
-    """Replace the partitions of ``root`` with the staged ones and note that it is done."""
-    write_partitions(spark.read.schema(schema).parquet(staged), root, partition_column)
-    fs, done = _file_system(spark, f"{staged}.applied")
-    fs.create(done, True).close()
-
-
-def finish_merges(spark: SparkSession, root: str, schema: T.StructType, partition_column: str) -> None:
-    """Apply merges that were staged in full but stopped before they were applied."""
-    fs, journal = _file_system(spark, merge_journal(root))
-    if not fs.exists(journal):
-        return
-    names = {status.getPath().getName() for status in fs.listStatus(journal)}
-    for name in sorted(n for n in names if not n.endswith(".applied") and f"{n}.applied" not in names):
-        staged = f"{merge_journal(root)}/{name}"
-        if path_exists(spark, f"{staged}/_SUCCESS"):
-            apply_merge(spark, staged, root, schema, partition_column)
-
-
-def merge_partitioned(
-    spark: SparkSession,
-    root: str,
-    batch: DataFrame,
-    schema: T.StructType,
-    keys: Sequence[str],
-    order: Sequence[str],
-    partition_column: str,
-) -> None:
-    """Upsert ``batch`` into the table at ``root`` by ``keys``.
-
-    The row with the largest ``order`` tuple wins, so merging the same batch
-    twice gives the same table. Only partitions the batch touches are read and
-    rewritten. They are staged beside the table first: a merge that stops while
-    it replaces partitions is completed by the next one, without loss.
-    """
-    finish_merges(spark, root, schema, partition_column)
-    columns = [f.name for f in schema.fields]
-    batch = batch.select(*columns)
-    if path_exists(spark, root):
-        # As many values as the batch has partitions; as literals they prune the scan.
-        touched = [row[0] for row in batch.select(partition_column).distinct().collect()]
-        stored = read_partitioned(spark, root, schema).where(F.col(partition_column).isin(touched))
-        candidates = stored.unionByName(batch)
-    else:
-        candidates = batch
-    merged = latest_per_key(candidates, keys, order).select(*columns)
-    staged = f"{merge_journal(root)}/{time.time_ns():020d}"
-    merged.write.parquet(staged)
-    apply_merge(spark, staged, root, schema, partition_column)
-    fs, path = _file_system(spark, staged)
-    fs.delete(path, True)

@@ -25,7 +25,8 @@ from fundlens import schemas
 from fundlens.operators import pages as P
 from fundlens.plans.curation import merge_bar_deliveries, with_reason
 from fundlens.settings import INDICATORS
-from fundlens.sources import sinks
+from fundlens.sources import sinks, versions
+from fundlens.sources.versions import KeyedTable
 
 RAW_TABLE_SCHEMA = T.StructType(
     [
@@ -34,8 +35,12 @@ RAW_TABLE_SCHEMA = T.StructType(
         T.StructField("fetched_at", T.TimestampNTZType(), True),
         T.StructField("page_id", T.LongType(), True),
         T.StructField("category", T.StringType(), True),
+        T.StructField("bucket", T.IntegerType(), True),
     ]
 )
+#: Funds are dealt into so many partitions, so that a batch rewrites only those of its funds.
+RAW_TABLE_BUCKETS = 64
+RAW_TABLE = KeyedTable(RAW_TABLE_SCHEMA, ("category", "symbol", "bucket"), P.PAGE_ORDER, "bucket")
 RAW_TABLE_COLUMNS = ("symbol", "category", *INDICATORS, "fetched_at", "page_id")
 
 
@@ -47,12 +52,11 @@ def _apply_pages(spark: SparkSession, table_root: str, rejects_root: str):
         texts = P.extract_texts(fund_pages).persist()
         try:
             category, symbol = P.url_parts(F.col("url"))
+            bucket = F.pmod(F.xxhash64(category, symbol), F.lit(RAW_TABLE_BUCKETS)).cast("int")
             complete = texts.where(P.all_present()).select(
-                symbol.alias("symbol"), category.alias("category"), *INDICATORS, "fetched_at", "page_id"
-            )
-            sinks.merge_partitioned(
-                spark, table_root, complete, RAW_TABLE_SCHEMA, ("category", "symbol"), P.PAGE_ORDER, "category"
+                symbol.alias("symbol"), category.alias("category"), *INDICATORS, "fetched_at", "page_id", bucket.alias("bucket")
             )
+            versions.merge(complete, table_root, RAW_TABLE)
             incomplete = texts.where(~P.all_present()).select(
                 "page_id", "url", "fetched_at", F.lit(200).alias("http_status"), F.lit("missing_element").alias("reason")
             )
@@ -89,7 +93,7 @@ def start_pages_stream(
 
 
 def read_raw_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return sinks.read_partitioned(spark, table_root, RAW_TABLE_SCHEMA).select(*RAW_TABLE_COLUMNS)
+    return versions.read_version(spark, table_root, RAW_TABLE).select(*RAW_TABLE_COLUMNS)
 
 
 def _apply_bars(spark: SparkSession, ledger_root: str, quarantine_root: str):

@@ -1,11 +1,10 @@
-"""Merges survive a stop, reruns clear stale folders, numbering and typing hold at the edges."""
+"""Reruns clear stale folders, numbering and typing hold at the edges."""
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from fundlens.operators import cleaning, pages
@@ -18,30 +17,6 @@ TABLE = "key long, version long, value string, day date"
 DAYS = [dt.date(2024, 1, d) for d in (1, 2, 3)]
 
 
-def test_stopped_merge_is_completed_by_the_next(spark, monkeypatch):
-    root = f"{shared_dir(spark)}/merge-{uuid.uuid4().hex}"
-    schema = spark.createDataFrame([], TABLE).schema
-
-    def merge(rows):
-        sinks.merge_partitioned(spark, root, spark.createDataFrame(rows, TABLE), schema, ["key"], ["version"], "day")
-
-    merge([(i, 1, "old", DAYS[i % 3]) for i in range(30)])
-    batch = [(i, 2, "new", DAYS[i % 3]) for i in range(0, 30, 10)]
-    write = sinks.write_partitions
-
-    def stop_midway(df, target, column, empty_values=()):
-        write(df.limit(0), target, column, DAYS[:1])  # one partition is removed, none replaced
-        raise RuntimeError("stopped")
-
-    monkeypatch.setattr(sinks, "write_partitions", stop_midway)
-    with pytest.raises(RuntimeError):
-        merge(batch)
-    monkeypatch.undo()
-    merge(batch)
-    found = {r.key: r.value for r in sinks.read_partitioned(spark, root, schema).collect()}
-    assert found == {i: "new" if i % 10 == 0 else "old" for i in range(30)}
-
-
 def test_rerun_empties_days_without_rows(spark):
     root = f"{shared_dir(spark)}/days-{uuid.uuid4().hex}"
     rows = spark.createDataFrame([(i, 1, "x", d) for i, d in enumerate(DAYS)], TABLE)
