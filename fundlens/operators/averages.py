@@ -26,8 +26,10 @@ def sma_expr(n: int, value: str = "close", keys: Sequence[str] = ("symbol",)) ->
     return F.when(F.count(value).over(frame) == n, F.avg(value).over(frame))
 
 
-def with_sma(df: DataFrame, periods: Sequence[int], value: str = "close", prefix: str = "sma_") -> DataFrame:
-    return df.select(*df.columns, *[sma_expr(n, value).alias(f"{prefix}{n}") for n in periods])
+def with_sma(
+    df: DataFrame, periods: Sequence[int], value: str = "close", prefix: str = "sma_", keys: Sequence[str] = ("symbol",)
+) -> DataFrame:
+    return df.select(*df.columns, *[sma_expr(n, value, keys).alias(f"{prefix}{n}") for n in periods])
 
 
 def _decay(span: int) -> float:

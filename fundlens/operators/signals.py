@@ -9,7 +9,7 @@ tolerance, so flat prices never signal, and a missing operand gives False.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,15 +29,17 @@ def average_name(period: int, exponential: bool) -> str:
     return f"ema_{period}" if exponential else f"sma_{period}"
 
 
-def with_averages(aligned: DataFrame, lw: Mapping = LARRY_WILLIAMS, co: Mapping = CROSSOVER) -> DataFrame:
+def with_averages(
+    aligned: DataFrame, lw: Mapping = LARRY_WILLIAMS, co: Mapping = CROSSOVER, keys: Sequence[str] = ("symbol",)
+) -> DataFrame:
     """Add each distinct average the two setups need, once, named by type and period."""
     simple = {lw["filter_ma"]}
     expo = set()
     for period, exp in ((lw["short_period"], lw["exponential"]), (co["short_period"], co["exponential"]), (co["long_period"], co["exponential"])):
         (expo if exp else simple).add(period)
-    out = with_sma(aligned, sorted(simple))
+    out = with_sma(aligned, sorted(simple), keys=keys)
     if expo:
-        out = with_ewma(out, sorted(expo))
+        out = with_ewma(out, sorted(expo), keys=keys)
     return out
 
 
@@ -50,10 +52,10 @@ def crossover_signal(prev_short: Column, prev_long: Column, short: Column, long:
 
 
 def with_daily_signals(
-    averaged: DataFrame, lw: Mapping = LARRY_WILLIAMS, co: Mapping = CROSSOVER
+    averaged: DataFrame, lw: Mapping = LARRY_WILLIAMS, co: Mapping = CROSSOVER, keys: Sequence[str] = ("symbol",)
 ) -> DataFrame:
     """Both setups evaluated on every row as if it were the last one."""
-    w = by_symbol()
+    w = by_symbol(keys)
     lw_short = average_name(lw["short_period"], lw["exponential"])
     lw_trend = average_name(lw["filter_ma"], False)
     co_short = average_name(co["short_period"], co["exponential"])
@@ -65,9 +67,9 @@ def with_daily_signals(
     return averaged.select(*averaged.columns, lw_col.alias("larry_williams"), co_col.alias("ma_crossover"))
 
 
-def is_last_row() -> Column:
-    """True on a symbol's last calendar row."""
-    return F.col("trade_date") == F.max("trade_date").over(Window.partitionBy("symbol"))
+def is_last_row(keys: Sequence[str] = ("symbol",)) -> Column:
+    """True on the last calendar row of a series."""
+    return F.col("trade_date") == F.max("trade_date").over(Window.partitionBy(*keys))
 
 
 def setup_report(
@@ -75,14 +77,15 @@ def setup_report(
     lw: Mapping = LARRY_WILLIAMS,
     co: Mapping = CROSSOVER,
     full_history: bool = False,
+    keys: Sequence[str] = ("symbol",),
 ) -> DataFrame:
-    """Per symbol: both setups on the last row and the annualised volatility.
+    """Per series of ``keys``: both setups on the last row and the annualised volatility.
 
     Volatility counts rows whose prices, volume and return are present; unless
     ``full_history``, a row also needs every average the setups use, so the
     first ``filter_ma - 1`` rows never count.
     """
-    signals = with_daily_signals(with_averages(aligned, lw, co), lw, co)
+    signals = with_daily_signals(with_averages(aligned, lw, co, keys), lw, co, keys)
     needed = ["open", "high", "low", "close", "volume", "log_return"]
     if not full_history:
         needed += sorted(
@@ -94,14 +97,14 @@ def setup_report(
             }
         )
     rows = signals.select(
-        "symbol", "larry_williams", "ma_crossover", *[c for c in needed if c != "log_return"],
-        log_return_expr().alias("log_return"), is_last_row().alias("_last"),
+        *keys, "larry_williams", "ma_crossover", *[c for c in needed if c != "log_return"],
+        log_return_expr(keys=keys).alias("log_return"), is_last_row(keys).alias("_last"),
     )
     counted = None
     for c in needed:
         term = F.col(c).isNotNull()
         counted = term if counted is None else counted & term
-    return rows.groupBy("symbol").agg(
+    return rows.groupBy(*keys).agg(
         F.coalesce(F.bool_or(F.when(F.col("_last"), F.col("larry_williams"))), F.lit(False)).alias("larry_williams"),
         F.coalesce(F.bool_or(F.when(F.col("_last"), F.col("ma_crossover"))), F.lit(False)).alias("ma_crossover"),
         annual_volatility_agg(counted).alias("annual_volatility"),

@@ -157,10 +157,11 @@ def annual_volatility(spark: SparkSession, tables_dir: str, as_of: dt.date = PRI
 
 
 def _report(aligned: DataFrame, **settings) -> DataFrame:
-    report = S.setup_report(aligned, **settings)
-    return report.select(
-        B.strip_suffix(F.col("symbol")).alias("symbol"), "larry_williams", "ma_crossover", "annual_volatility"
-    )
+    """One row per fund; that of the suffixed symbol where the feed uses both spellings."""
+    report, fund = S.setup_report(aligned, **settings), B.strip_suffix(F.col("symbol"))
+    values = ("larry_williams", "ma_crossover", "annual_volatility")
+    chosen = F.max_by(F.struct(*values), fund != F.col("symbol")).alias("_row")
+    return report.groupBy(fund.alias("symbol")).agg(chosen).select("symbol", *[F.col("_row")[v].alias(v) for v in values])
 
 
 def setup_report(
