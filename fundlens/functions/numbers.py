@@ -13,8 +13,7 @@ The cleaning is literal text rewriting, applied in this order:
 6. ``"-"`` or ``""`` becomes ``"0"``
 
 Step 4 appends zeros rather than scaling, so ``"15 K"`` reads 150 and
-``"1,50 K"`` reads 1.5; ``scale_suffixes=True`` multiplies by 10^3 or 10^6
-instead.
+``"1,50 K"`` reads 1.5. Scaling the suffixes reads 15000 and 1500 instead.
 """
 
 from __future__ import annotations
@@ -77,21 +76,26 @@ def finite_or_null(value: Column) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
-def suffix_multiplier(unit_free: Column) -> Column:
-    """1e3 for a trailing " K", 1e6 for " M", else 1 (after stripping white space)."""
+def suffix_power(unit_free: Column) -> Column:
+    """Power of ten of a trailing " K" (3) or " M" (6), else 0 (after stripping white space)."""
     stripped = strip_unicode(unit_free)
-    return (
-        F.when(stripped.endswith(" K"), F.lit(1e3))
-        .when(stripped.endswith(" M"), F.lit(1e6))
-        .otherwise(F.lit(1.0))
-    )
+    return F.when(stripped.endswith(" K"), F.lit(3)).when(stripped.endswith(" M"), F.lit(6)).otherwise(F.lit(0))
 
 
-def drop_scale_suffix(unit_free: Column, multiplier: Column) -> Column:
+def drop_scale_suffix(unit_free: Column, power: Column) -> Column:
     stripped = strip_unicode(unit_free)
-    return F.when(
-        multiplier != F.lit(1.0), stripped.substr(F.lit(1), F.length(stripped) - F.lit(2))
-    ).otherwise(unit_free)
+    return F.when(power != 0, stripped.substr(F.lit(1), F.length(stripped) - F.lit(2))).otherwise(unit_free)
+
+
+def raised(text: Column, power: Column) -> Column:
+    """A cleaned text times a power of ten, written with an exponent.
+
+    The decimal number is thus parsed once, as a whole: "8.36" and 6 give 8360000,
+    where 8.36 times a million as doubles falls just short of it.
+    """
+    own = F.when(text.rlike("[eE]"), F.regexp_extract(text, "[eE](.*)$", 1).try_cast("int")).otherwise(F.lit(0))
+    written = F.concat(F.regexp_extract(text, "^[^eE]*", 0), F.lit("E"), (own + power).cast("string"))
+    return F.when(power == 0, text).otherwise(written)
 
 
 def separators_and_units(c: Column) -> Column:

@@ -64,7 +64,7 @@ def coerce_columns(
     if scale_suffixes:
         cur = cur.select(
             *passthrough,
-            *[numbers.suffix_multiplier(F.col(f"_u_{c}")).alias(f"_m_{c}") for c in targets],
+            *[numbers.suffix_power(F.col(f"_u_{c}")).alias(f"_m_{c}") for c in targets],
             *[F.col(f"_u_{c}") for c in targets],
         )
         cur = cur.select(
@@ -79,11 +79,12 @@ def coerce_columns(
             ],
         )
 
-    def _scaled(c: str):
-        v = numbers.parse_number(F.col(f"_t_{c}"))
-        return v * F.col(f"_m_{c}") if scale_suffixes else v
+    def _parsed(c: str):
+        return numbers.parse_number(F.col(f"_t_{c}"))
 
-    cur = cur.select(*passthrough, *[_scaled(c).alias(f"_d_{c}") for c in targets])
+    if scale_suffixes:
+        cur = cur.select(*passthrough, *[numbers.raised(F.col(f"_t_{c}"), F.col(f"_m_{c}")).alias(f"_t_{c}") for c in targets])
+    cur = cur.select(*passthrough, *[_parsed(c).alias(f"_d_{c}") for c in targets])
 
     def _final(c: str):
         v = numbers.finite_or_null(F.col(f"_d_{c}"))

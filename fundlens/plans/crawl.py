@@ -9,6 +9,8 @@ fundamentals screen does.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,11 @@ from fundlens.operators import ranking
 from fundlens.operators.cleaning import coerce_columns as type_columns
 from fundlens.operators.screening import range_screen
 from fundlens.runtime import cut_lineage, new_work_dir
-from fundlens.settings import CRAWL_RUN_DATE, CRITERIA, INDICATORS, RANKING_LIMIT, SCREEN_BOUNDS
+from fundlens.settings import CRAWL_RUN_DATE, CRITERIA, INDICATORS, PROFILES, RANKING_LIMIT, SCREEN_BOUNDS, Profile
 from fundlens.sources import sinks
 from fundlens.sources.tables import read_fund_pages, read_price_bars, read_watchlists
 
+SHIPPED = PROFILES["shipped"]
 RAW_COLUMNS = ("symbol", "category", *INDICATORS)
 RANKED_COLUMNS = ("symbol", "category", *INDICATORS, "score", "rank")
 
@@ -71,39 +74,47 @@ def pages_to_raw_snapshot(spark: SparkSession, tables_dir: str, snapshot_dir: st
     return spark.read.parquet(path)
 
 
-def rank_raw_records(raw: DataFrame, limit: int | None = RANKING_LIMIT) -> DataFrame:
+def rank_raw_records(raw: DataFrame, profile: Profile = SHIPPED) -> DataFrame:
     """Clean, type, screen and rank raw indicator records (statistics over this input)."""
-    typed = type_columns(raw.select(*RAW_COLUMNS))
-    screened = range_screen(typed, SCREEN_BOUNDS)
-    return ranking.gaussian_ahp_rank(screened, CRITERIA, limit).select(*RANKED_COLUMNS)
+    screened = range_screen(type_columns(raw.select(*RAW_COLUMNS)), profile.bounds)
+    return ranking.gaussian_ahp_rank(screened, profile.criteria, profile.limit).select(*RANKED_COLUMNS)
 
 
 def _day_end(run_date: dt.date) -> dt.datetime:
     return dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time())
 
 
+def daily_snapshot(spark: SparkSession, tables_dir: str, run_date: dt.date, root: str) -> DataFrame:
+    """Save the raw texts of accepted funds and the rejects of a daily run under ``root``; read the texts back."""
+    records = cut_lineage(complete_records(spark, tables_dir, before=_day_end(run_date)))
+    accepted = records.where(F.col("status") == "accepted").select(*RAW_COLUMNS)
+    rejected = records.where(F.col("status") == "rejected").select("category", "symbol", "page_id", "reason")
+    sinks.write_snapshot(accepted, f"{root}/raw_snapshot")
+    sinks.write_snapshot(rejected, f"{root}/rejects")
+    return spark.read.parquet(f"{root}/raw_snapshot")
+
+
+def _written(rows: DataFrame, root: str, run_date: dt.date) -> DataFrame:
+    """``rows`` after they replaced the folder of their run date."""
+    return rows.sparkSession.read.parquet(sinks.write_dated(rows, root, run_date)).select(*rows.columns)
+
+
 def daily_fund_screen(
     spark: SparkSession,
     tables_dir: str,
     run_date: dt.date = CRAWL_RUN_DATE,
     out_root: str | None = None,
+    profile: Profile = SHIPPED,
 ) -> DataFrame:
-    """Daily run: watched funds' latest pages to a screened, ranked top ten.
+    """Daily run: watched funds' latest pages to a screened, ranked shortlist.
 
     Writes ``raw_snapshot`` (accepted texts, replaced), ``rejects`` (replaced)
     and ``results/run_date=<date>`` (that folder only) under ``out_root``. Every
     write replaces its target, so a rerun after a stop leaves the same folders.
     """
     root = out_root or new_work_dir(spark, "daily_fund_screen")
-    records = cut_lineage(complete_records(spark, tables_dir, before=_day_end(run_date)))
-    accepted = records.where(F.col("status") == "accepted").select(*RAW_COLUMNS)
-    rejected = records.where(F.col("status") == "rejected").select("category", "symbol", "page_id", "reason")
-    sinks.write_snapshot(accepted, f"{root}/raw_snapshot")
-    sinks.write_snapshot(rejected, f"{root}/rejects")
-    snapshot = spark.read.parquet(f"{root}/raw_snapshot")
-    ranked = rank_raw_records(snapshot)
-    sinks.write_dated(ranked, f"{root}/results", run_date)
-    return spark.read.parquet(sinks.dated_folder(f"{root}/results", run_date)).select(*RANKED_COLUMNS)
+    snapshot = daily_snapshot(spark, tables_dir, run_date, root)
+    return _written(rank_raw_records(snapshot, profile), f"{root}/results", run_date)
 
 
 def crawl_screen_backfill(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -135,23 +146,51 @@ def crawl_screen_backfill(spark: SparkSession, tables_dir: str, root: str | None
     return read_results(spark, root)
 
 
+def _with_setups(ranked: DataFrame, tables_dir: str, run_date: dt.date, profile: Profile) -> DataFrame:
+    """Ranked funds with their setup reports; funds that the feed never names have none."""
+    from fundlens.plans.setups import setup_report, shortlist_report
+
+    spark, averages = ranked.sparkSession, (run_date, profile.larry_williams, profile.crossover)
+    if profile.limit is None:
+        report = setup_report(spark, tables_dir, *averages)
+    else:
+        report = shortlist_report(spark, tables_dir, ranked, *averages)
+    return ranked.join(report, "symbol", "left").select(*RANKED_COLUMNS, "larry_williams", "ma_crossover", "annual_volatility")
+
+
 def daily_shortlist_signals(
     spark: SparkSession,
     tables_dir: str,
     run_date: dt.date = CRAWL_RUN_DATE,
     out_root: str | None = None,
+    profile: Profile = SHIPPED,
 ) -> DataFrame:
     """The daily ranking with each fund's setup report, written to the run date's folder."""
-    from fundlens.plans.setups import shortlist_report
-
     root = out_root or new_work_dir(spark, "daily_shortlist_signals")
-    ranked = daily_fund_screen(spark, tables_dir, run_date, f"{root}/screen")
-    report = shortlist_report(spark, tables_dir, ranked, run_date)
-    joined = ranked.join(report, "symbol", "left").select(
-        *RANKED_COLUMNS, "larry_williams", "ma_crossover", "annual_volatility"
-    )
-    sinks.write_dated(joined, f"{root}/shortlist", run_date)
-    return spark.read.parquet(sinks.dated_folder(f"{root}/shortlist", run_date)).select(*joined.columns)
+    ranked = daily_fund_screen(spark, tables_dir, run_date, f"{root}/screen", profile)
+    return _written(_with_setups(ranked, tables_dir, run_date, profile), f"{root}/shortlist", run_date)
+
+
+def daily_shortlist_profiles(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: dt.date = CRAWL_RUN_DATE,
+    out_root: str | None = None,
+    profiles: Mapping[str, Profile] = PROFILES,
+) -> DataFrame:
+    """The daily flow under several settings; pages are read and parsed once for all.
+
+    Each profile's rows replace the folder ``profile=<name>/run_date=<date>``.
+    """
+    root = out_root or new_work_dir(spark, "daily_shortlist_profiles")
+    snapshot = daily_snapshot(spark, tables_dir, run_date, root)
+    found = []
+    for name, profile in profiles.items():
+        # The ranked rows are joined and filter the bars, so they are computed once.
+        ranked = cut_lineage(rank_raw_records(snapshot, profile))
+        rows = _written(_with_setups(ranked, tables_dir, run_date, profile), f"{root}/profile={name}", run_date)
+        found.append(rows.select(F.lit(name).alias("profile"), *rows.columns))
+    return functools.reduce(DataFrame.unionByName, found)
 
 
 # Crawl monitoring -------------------------------------------------------------------

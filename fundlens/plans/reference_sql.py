@@ -113,18 +113,18 @@ COERCE_COLUMNS_NULLABLE = _typed_select(fill=False)
 def _scaled_select() -> str:
     units = ", ".join(f"{_units(c)} AS {c}" for c in INDICATORS)
     mult = ", ".join(
-        f"CASE WHEN {_strip(c)} LIKE '% K' THEN 1e3 WHEN {_strip(c)} LIKE '% M' THEN 1e6 ELSE 1.0 END AS m_{c}"
+        f"CASE WHEN {_strip(c)} LIKE '% K' THEN 'e3' WHEN {_strip(c)} LIKE '% M' THEN 'e6' ELSE '' END AS m_{c}"
         for c in INDICATORS
     )
     body = ", ".join(
-        f"CASE WHEN m_{c} <> 1.0 THEN left({_strip(c)}, length({_strip(c)}) - 2) ELSE {c} END AS {c}"
+        f"CASE WHEN m_{c} <> '' THEN left({_strip(c)}, length({_strip(c)}) - 2) ELSE {c} END AS {c}"
         for c in INDICATORS
     )
     rest = ", ".join(f"{_strip(_zeros(c))} AS {c}" for c in INDICATORS)
     zero = ", ".join(f"CASE WHEN {c} IN ('-', '') THEN '0' ELSE {c} END AS {c}" for c in INDICATORS)
     typed = []
     for c in INDICATORS:
-        v = f"COALESCE({_number(c)} * m_{c}, 0.0)"
+        v = f"COALESCE({_number(f'({c} || m_{c})')}, 0.0)"
         typed.append(f"TRY_CAST(trunc({v}) AS BIGINT) AS {c}" if c in INTEGER_INDICATORS else f"{v} AS {c}")
     ms = ", ".join(f"m_{c}" for c in INDICATORS)
     return (

@@ -186,7 +186,14 @@ def panel_setup_report(spark: SparkSession, tables_dir: str, as_of: dt.date = PR
     return _report(rows)
 
 
-def shortlist_report(spark: SparkSession, tables_dir: str, funds: DataFrame, as_of: dt.date = PRICE_AS_OF) -> DataFrame:
+def shortlist_report(
+    spark: SparkSession,
+    tables_dir: str,
+    funds: DataFrame,
+    as_of: dt.date = PRICE_AS_OF,
+    lw: dict = LARRY_WILLIAMS,
+    co: dict = CROSSOVER,
+) -> DataFrame:
     """The setup report for the funds of a shortlist only.
 
     Equal to ``setup_report`` restricted to those funds, but the bars of every
@@ -194,16 +201,21 @@ def shortlist_report(spark: SparkSession, tables_dir: str, funds: DataFrame, as_
     and windowed.
     """
     bars = read_price_bars(spark, tables_dir)
-    return _report(B.aligned_window(bars, as_of, funds=funds.select("symbol")))
+    return _report(B.aligned_window(bars, as_of, funds=funds.select("symbol")), lw=lw, co=co)
 
 
 def shortlist_signals(
-    spark: SparkSession, tables_dir: str, as_of: dt.date = PRICE_AS_OF, run_date: dt.date = SNAPSHOT_RUN_DATE
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = PRICE_AS_OF,
+    run_date: dt.date = SNAPSHOT_RUN_DATE,
+    lw: dict = LARRY_WILLIAMS,
+    co: dict = CROSSOVER,
 ) -> DataFrame:
     """The run's ranking with each fund's setup report attached."""
     # The few ranked rows are used three times, so they are computed once.
     ranked = cut_lineage(screen_fundamentals(spark, tables_dir, run_date))
-    report = shortlist_report(spark, tables_dir, ranked, as_of)
+    report = shortlist_report(spark, tables_dir, ranked, as_of, lw, co)
     return ranked.join(report, "symbol", "left").select(*ranked.columns, "larry_williams", "ma_crossover", "annual_volatility")
 
 

@@ -9,6 +9,8 @@ for the stored data set; schedulers pass their own.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 # The eleven indicators scraped per fund, in page order.
 INDICATORS = (
@@ -27,14 +29,11 @@ INDICATORS = (
 INTEGER_INDICATORS = ("holders", "avg_daily_liquidity")
 
 # Range screen: column -> (inclusive minimum, inclusive maximum); None is open.
-# Entries with two open bounds are dropped before the column is resolved.
 SCREEN_BOUNDS = {
     "dividend_yield": (12, 20),
     "avg_daily_liquidity": (200000, None),
     "price_to_book": (0, 0.85),
     "holders": (10000, None),
-    "cash": (None, None),
-    "dy_cagr  value_cagr": (None, None),
 }
 
 # Ranking criteria in configured order: name -> direction (+1 benefit, -1 cost).
@@ -57,6 +56,44 @@ VOLATILITY_PERIOD = 21
 TRADING_DAYS_PER_YEAR = 252
 HISTORY_MONTHS = 12
 
+
+
+@dataclass(frozen=True)
+class Profile:
+    """Settings of a daily run: screen, criteria, size of the shortlist (None: everyone), averages."""
+
+    bounds: Mapping[str, tuple[float | None, float | None]] = field(default_factory=lambda: SCREEN_BOUNDS)
+    criteria: Mapping[str, int] = field(default_factory=lambda: CRITERIA)
+    limit: int | None = RANKING_LIMIT
+    larry_williams: Mapping[str, int | bool] = field(default_factory=lambda: LARRY_WILLIAMS)
+    crossover: Mapping[str, int | bool] = field(default_factory=lambda: CROSSOVER)
+
+    def __post_init__(self) -> None:
+        """Refuse unknown indicators; a screen entry without bounds may name anything."""
+        bounded = {name for name, bounds in self.bounds.items() if tuple(bounds) != (None, None)}
+        unknown = sorted((bounded | set(self.criteria)) - set(INDICATORS))
+        if unknown:
+            raise ValueError(f"unknown indicators: {', '.join(unknown)}")
+
+
+# Ways to run the daily flow side by side: as shipped, for income, and without any screen.
+PROFILES = {
+    "shipped": Profile(),
+    "income": Profile(
+        bounds={"dividend_yield": (8, None), "avg_daily_liquidity": (50000, None)},
+        criteria={"dividend_yield": 1, "dy_cagr": 1, "avg_income_24m": 1},
+        limit=20,
+        larry_williams=dict(LARRY_WILLIAMS, exponential=False),
+        crossover=dict(CROSSOVER, exponential=False),
+    ),
+    "open": Profile(
+        bounds={},
+        limit=None,
+        larry_williams={"exponential": True, "short_period": 5, "filter_ma": 30},
+        crossover={"exponential": True, "short_period": 5, "long_period": 13},
+    ),
+}
+
 # Where each indicator sits on a fund page: element paths below the second div
 # child of the element with id "main-2"; the text is that of the first
 # descendant whose class list holds "value".

@@ -66,6 +66,14 @@ def test_scaled_suffixes(raw):
         assert got[i]["price"] == pytest.approx(scaled), text
 
 
+def test_scaled_values_are_those_of_the_decimal_number(spark):
+    texts = {"8,36 M": 8360000, "1,50 K": 1500, "0,0015 K": 1, "R$ 46,24 M": 46240000, "1e2 K": 100000, "9e18 M": 0, "N/A K": 0, ",5 K": 500, "5, K": 5000, ", K": 0}
+    rows = spark.createDataFrame([(text, text) for text in texts], "price string, holders string")
+    found = coerce_columns(rows, scale_suffixes=True).collect()
+    assert [row.holders for row in found] == list(texts.values())
+    assert found[0].price == 8360000.0
+
+
 def test_clean_text_steps(spark):
     df = spark.createDataFrame([("R$ 1.234,56",), ("12,5%",), ("1,50 K",), ("15 K",), ("-%",), (None,)], "price string")
     got = [r["price"] for r in clean_locale_columns(df).collect()]
