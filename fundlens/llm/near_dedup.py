@@ -7,10 +7,11 @@ weights, earliest first, until each part of its signature has one. Two parts
 agree with the probability of the texts' weighted Jaccard similarity.
 
 Bands of the signature put similar texts into shared buckets. Within a bucket,
-texts are first compared with one leader, which joins most copies. Buckets that
-still span several groups are packed into chunks of bounded size. Signatures of
-two chunks are compared at once, and only pairs of different groups that agree
-in enough parts come out, each from one of their buckets. A pair counts when its
+texts are first compared with one leader, which joins most copies. The texts of
+buckets that still span several groups are dealt into chunks of bounded size.
+Each pair of chunks is a key of its own, so no task grows with a bucket. Their
+signatures are compared at once, and only pairs of different groups that agree in
+enough parts come out, each from one of their buckets. A pair counts when its
 true multiset overlap, counted on the texts, reaches the threshold. A pair whose
 signatures agree in almost all parts stands for all pairs between its two groups.
 If its texts turn out to differ too much, those other pairs are compared as well.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,9 @@ LEAST_AGREEING = 83
 #: them is enough to join two groups.
 FINE_PARTS = 1024
 LEAST_FINE, SURELY_FINE = 773, 870
-CHUNK_TEXTS = 256
+CHUNK_TEXTS = 1024
+#: A text in more pairs than this is copied, so that several tasks share them.
+PAIRS_PER_COPY = 500
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -126,17 +130,27 @@ def text_signatures(docs: DataFrame) -> DataFrame:
     return map_batches(rows, sign, "doc_id long, digest binary, bands array<long>, sketch binary")
 
 
+def with_values(pairs: DataFrame, texts: DataFrame, name: str) -> DataFrame:
+    """``a, b`` with the column ``name`` of both texts, as ``<name>_a`` and ``<name>_b``."""
+    counts = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > PAIRS_PER_COPY)
+    many = saved(counts.select("a", F.ceil(F.col("n") / PAIRS_PER_COPY).alias("copies")), "texts_in_many_pairs")
+    copies = F.coalesce("copies", F.lit(1))
+    own = texts.select(F.col("node").alias("a"), F.col(name).alias(f"{name}_a")).join(many, "a", "left")
+    own = own.select("a", f"{name}_a", F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"))
+    dealt = pairs.join(many, "a", "left").select("a", "b", F.pmod(F.xxhash64("b"), copies).alias("copy"))
+    other = texts.select(F.col("node").alias("b"), F.col(name).alias(f"{name}_b"))
+    return dealt.join(own, ["a", "copy"]).join(other, "b").select("a", "b", f"{name}_a", f"{name}_b")
+
+
 def agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` whose signatures agree in LEAST_AGREEING parts."""
-    own = texts.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a"))
-    other = texts.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b"))
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         one, two = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, PARTS) for c in ("sketch_a", "sketch_b"))
         near = (one == two).sum(axis=1) >= LEAST_AGREEING
         return batch.select(["a", "b"]).filter(pa.array(near))
 
-    return map_batches(pairs.join(own, "a").join(other, "b").select("a", "b", "sketch_a", "sketch_b"), compare, "a long, b long")
+    return map_batches(with_values(pairs, texts, "sketch"), compare, "a long, b long")
 
 
 def overlap(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray]) -> float:
@@ -162,9 +176,7 @@ def verified(pairs: DataFrame, contents: DataFrame, similarity: float) -> DataFr
         near = [overlap(x, y) >= similarity for x, y in zip(multisets(batch["text_a"]), multisets(batch["text_b"]))]
         return batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    own = contents.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    other = contents.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return map_batches(pairs.join(own, "a").join(other, "b").select("a", "b", "text_a", "text_b"), compare, "a long, b long")
+    return map_batches(with_values(pairs, contents, "text"), compare, "a long, b long")
 
 
 def fine_sketches(contents: DataFrame) -> DataFrame:
@@ -180,22 +192,19 @@ def fine_sketches(contents: DataFrame) -> DataFrame:
     return map_batches(contents.select("node", "text"), sign, "node long, sketch binary")
 
 
-def pairs_between(
-    one: pa.ListScalar, two: pa.ListScalar, bucket: int, leader: int, joining: bool
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pairs_between(one: pa.Table, two: pa.Table, bucket: int, leader: int, joining: bool) -> np.ndarray:
     """Nodes of agreeing pairs from two chunks of a bucket, but for pairs of one
     group, pairs with the leader, and pairs whose first common bucket is another.
 
     With ``joining``, groups that a surely similar pair joins count as one from
     then on. Such pairs come out of every bucket in which they join groups, and
-    the third array marks them.
+    the third column marks them.
     """
 
     def fields(chunk):
-        own = chunk.values
-        sketch = np.frombuffer(b"".join(own.field("sketch").to_pylist()), np.uint8).reshape(-1, FINE_PARTS)
-        bands = own.field("bands").flatten().to_numpy().reshape(-1, BANDS)
-        return own.field("node").to_numpy(), own.field("component").to_numpy(), sketch, bands
+        sketch = np.frombuffer(b"".join(chunk["sketch"].to_pylist()), np.uint8).reshape(-1, FINE_PARTS)
+        bands = pc.list_flatten(chunk["bands"]).to_numpy().reshape(-1, BANDS)
+        return chunk["node"].to_numpy(), chunk["component"].to_numpy(), sketch, bands
 
     (nodes, groups, sketches, bands), (others, other_groups, other_sketches, other_bands) = fields(one), fields(two)
     found = [np.zeros((0, 3), np.int64)]
@@ -215,8 +224,7 @@ def pairs_between(
         near = near[bands[i][shared.argmax(axis=1)] == bucket] if len(near) else near
         other, joins = others[np.append(near, sure)], np.repeat([0, 1], [len(near), len(sure)])
         found.append(np.stack([np.minimum(nodes[i], other), np.maximum(nodes[i], other), joins], axis=1))
-    pairs = np.unique(np.concatenate(found), axis=0)
-    return pairs[:, 0], pairs[:, 1], pairs[:, 2] > 0
+    return np.unique(np.concatenate(found), axis=0)
 
 
 def pairs_across_groups(
@@ -228,25 +236,24 @@ def pairs_across_groups(
     """
     placed = members.where("n > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spans = placed.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-    apart = saved(placed.join(spans.where("first != last").select("bucket"), "bucket"), "open_buckets")
+    still_open = saved(spans.where("first != last").select("bucket"), "open_buckets")
+    apart = saved(placed.join(still_open, "bucket"), "texts_apart")
     fine = fine_sketches(contents.join(apart.select("node").distinct(), "node", "left_semi"))
     apart = apart.join(fine, "node").join(texts.select("node", "bands"), "node")
-    chunk = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / CHUNK_TEXTS))
-    chunks = apart.groupBy("bucket", "leader", chunk.alias("chunk")).agg(
-        F.collect_list(F.struct("node", "component", "sketch", "bands")).alias("texts")
-    )
-    chunks = saved(chunks, "chunks")
-    others = chunks.select("bucket", F.col("chunk").alias("other_chunk"), F.col("texts").alias("others"))
 
-    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [
-            pairs_between(batch["texts"][i], batch["others"][i], batch["bucket"][i].as_py(), batch["leader"][i].as_py(), joining)
-            for i in range(batch.num_rows)
-        ]
-        return pa.record_batch([np.concatenate(side) for side in zip(*found)], ["a", "b", "joins"]) if found else None
+    chunks = F.ceil(F.col("n") / CHUNK_TEXTS)
+    apart = apart.withColumn("chunk", F.pmod(F.xxhash64("node"), chunks))
+    met = apart.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
+    met = met.withColumns({"one": F.least("chunk", "other"), "two": F.greatest("chunk", "other")})
+
+    def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        bucket, one, two = (k.as_py() for k in key)
+        sides = [rows.filter(pc.equal(rows["chunk"], chunk)) for chunk in (one, two)]
+        pairs = pairs_between(*sides, bucket, rows["leader"][0].as_py(), joining)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "joins": pairs[:, 2] > 0})
 
-    met = chunks.join(others, "bucket").where("chunk <= other_chunk").select("bucket", "leader", "texts", "others")
-    return map_batches(met, compare, "a long, b long, joins boolean").distinct()
+    columns = ("bucket", "one", "two", "leader", "chunk", "node", "component", "sketch", "bands")
+    return met.select(*columns).groupBy("bucket", "one", "two").applyInArrow(compare, "a long, b long, joins boolean").distinct()
 
 
 def link_groups(members: DataFrame, texts: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
@@ -287,7 +294,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     texts = saved(distinct.withColumn("node", F.monotonically_increasing_id()), "texts")
     places = texts.select("node", F.explode("bands").alias("bucket"))
     buckets = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("leader")).where("n > 1")
-    members = saved(places.join(buckets, "bucket"), "buckets")
+    members = saved(places.join(saved(buckets, "buckets"), "bucket"), "members")
     shared = texts.join(members.select("node").distinct(), "node", "left_semi").select("digest", "node")
     contents = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     contents = contents.withColumn("digest", F.unhex(text_digest("text"))).join(shared, "digest")
@@ -297,7 +304,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     named = texts.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     placed = saved(signed.select("doc_id", "digest").join(named, "digest"), "placed")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("digest").alias("first_digest")))
-    sizes = placed.groupBy("component").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
+    sizes = saved(placed.groupBy("component").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size")), "sizes")
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.first_digest"))
     return placed.join(sizes, "component").select(
         "doc_id", F.col("first.doc_id").alias("group_id"), "group_size", is_first.alias("kept"), "digest"
