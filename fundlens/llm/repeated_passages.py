@@ -2,14 +2,15 @@
 
 A run of 35 words that recurs anywhere shares a phrase of 12 words at the same
 place, chosen by the smallest hash. Counting these phrases finds the few that
-recur. Documents are dealt into blocks of bounded size, and each block gets the
-recurring phrases of its own documents only. It compiles them into an
-Aho-Corasick automaton and streams its texts through it, so every occurrence is
-found and each text is read by one automaton, however many phrases the corpus
-has. Runs of 35 words around the occurrences are then counted over all blocks,
-and the words under those that recur are removed.
-
-Hashes travel in packed lists, one for each block and shard, as 8 bytes each.
+recur. Documents that are stored together form blocks of bounded size, and each
+block gets the recurring phrases of its own documents, spelled out. It compiles
+them into an Aho-Corasick automaton and streams its texts through it, which finds
+every occurrence; each text is read by one automaton, however many phrases the
+corpus has. Runs of 35 words around the occurrences are then counted over all
+blocks, and the words under those that recur are removed.
+
+Entries travel in packed lists, one for each block and shard. A block adds at
+most two entries for a phrase or run, however many of its documents hold it.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +36,9 @@ BLOCK_BYTES = 8 << 20
 #: Code points that stand for words in an automaton, above the surrogates.
 FIRST_CODE, CODES = 0xE000, 0x10FFFF - 0xE000
 
-PACK = "shard long, block long, hashes binary"
+PACK = "shard long, block long, entries binary"
+#: A phrase's hash and its words, two to a number.
+PHRASE_ENTRY = 1 + PHRASE // 2
 
 
 def runs_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,86 +71,104 @@ def chosen_phrases(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return at, phrase[at]
 
 
-def packed(hashes: np.ndarray, block: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row for each shard and block; a hash that repeats in a block is kept twice."""
-    shard = (hashes % np.uint64(shards)).astype(np.int64)
-    order = np.lexsort((hashes, block, shard))
-    hashes, block, shard = hashes[order], block[order], shard[order]
-    if len(hashes) > 2:
-        third = (hashes[2:] == hashes[:-2]) & (block[2:] == block[:-2])
+def packed(entries: np.ndarray, block: np.ndarray, shards: int) -> pa.RecordBatch:
+    """One row for each shard and block; an entry that repeats in a block is kept twice.
+
+    An entry is a row of 64-bit numbers, the first of which is its hash.
+    """
+    shard = (entries[:, 0] % np.uint64(shards)).astype(np.int64)
+    order = np.lexsort((entries[:, 0], block, shard))
+    entries, block, shard = entries[order], block[order], shard[order]
+    if len(entries) > 2:
+        third = (entries[2:, 0] == entries[:-2, 0]) & (block[2:] == block[:-2])
         keep = np.append([True, True], ~third)
-        hashes, block, shard = hashes[keep], block[keep], shard[keep]
-    starts = np.flatnonzero(np.append(True, (np.diff(shard) != 0) | (np.diff(block) != 0))) if len(hashes) else []
-    lists = [part.tobytes() for part in np.split(hashes, starts[1:])] if len(hashes) else []
-    return pa.record_batch([pa.array(shard[starts]), pa.array(block[starts]), pa.array(lists, pa.binary())], ["shard", "block", "hashes"])
+        entries, block, shard = entries[keep], block[keep], shard[keep]
+    starts = np.flatnonzero(np.append(True, (np.diff(shard) != 0) | (np.diff(block) != 0))) if len(entries) else []
+    lists = [part.tobytes() for part in np.split(entries, starts[1:])] if len(entries) else []
+    return pa.record_batch([pa.array(shard[starts]), pa.array(block[starts]), pa.array(lists, pa.binary())], ["shard", "block", "entries"])
 
 
-def recurring(lists: DataFrame) -> DataFrame:
-    """For each block the hashes in its ``lists`` that stand at least twice in all lists."""
+def recurring(lists: DataFrame, size: int) -> DataFrame:
+    """For each block the entries in its ``lists`` that stand at least twice in all
+    lists; ``size`` is the length of an entry."""
 
     def count(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()]
-        hashes = np.concatenate(parts)
+        parts = [np.frombuffer(e, np.uint64).reshape(-1, size) for e in table["entries"].to_pylist()]
+        entries = np.concatenate(parts)
         block = np.repeat(table["block"].to_numpy(), [len(p) for p in parts])
-        order = np.argsort(hashes, kind="stable")
-        hashes, block = hashes[order], block[order]
-        same = hashes[1:] == hashes[:-1]
+        order = np.argsort(entries[:, 0], kind="stable")
+        entries, block = entries[order], block[order]
+        same = entries[1:, 0] == entries[:-1, 0]
         again = np.append(same, False) | np.append(False, same)
-        found = packed(hashes[again], block[again], 1)
-        return pa.table({"block": found["block"], "hashes": found["hashes"]})
+        found = packed(entries[again], block[again], 1)
+        return pa.table({"block": found["block"], "entries": found["entries"]})
 
-    return lists.groupBy("shard").applyInArrow(count, "block long, hashes binary")
+    return lists.groupBy("shard").applyInArrow(count, "block long, entries binary")
 
 
-def unpacked(lists: pa.Table) -> np.ndarray:
-    return np.unique(np.frombuffer(b"".join(lists["hashes"].to_pylist()), np.uint64))
+def unpacked(lists: pa.Table, size: int) -> np.ndarray:
+    """Entries of a block's lists, in order of their hashes, each once."""
+    entries = np.frombuffer(b"".join(lists["entries"].to_pylist()), np.uint64).reshape(-1, size)
+    return entries[np.unique(entries[:, 0], return_index=True)[1]]
 
 
 def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``doc_id, text, block`` and the number of blocks, of about BLOCK_BYTES each."""
-    rows = id_and_text(docs)
-    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = max(1, -(-size // BLOCK_BYTES))
-    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))), blocks
+    """``doc_id, text, block`` and a number of shards, one for each BLOCK_BYTES of text.
+
+    A block holds neighbouring documents, about BLOCK_BYTES of them.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, read = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            size = pc.binary_length(batch["text"].cast(pa.binary())).to_numpy().astype(np.int64)
+            ends = read + np.cumsum(size)
+            yield pa.record_batch([*batch.columns, pa.array(block + ends // BLOCK_BYTES), pa.array(size)], ["doc_id", "text", "block", "size"])
+            read = int(ends[-1]) if len(ends) else read
+
+    rows = saved(id_and_text(docs).mapInArrow(deal, "doc_id long, text string, block long, size long"), "blocks")
+    size = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    return rows.drop("size"), max(1, -(-size // BLOCK_BYTES))
 
 
-def phrase_lists(rows: DataFrame, blocks: int) -> DataFrame:
+def phrase_lists(rows: DataFrame, shards: int) -> DataFrame:
+    """Hashes and spelling of the chosen phrases of each block."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block, hashes, places = np.array(batch["block"]), [], []
+            block, entries, places = np.array(batch["block"]), [], []
             for words in batch_words(batch["text"]):
                 at, phrase = chosen_phrases(words)
-                hashes.append(phrase)
+                signs = word_signs(words.hash)[at[:, None] + np.arange(PHRASE)]
+                entries.append(np.column_stack([phrase, signs.view(np.uint64).reshape(len(at), PHRASE // 2)]))
                 places.append(block[words.row + np.searchsorted(words.first, at, "right") - 1])
-            if hashes:
-                yield packed(np.concatenate(hashes), np.concatenate(places), blocks)
+            if entries:
+                yield packed(np.concatenate(entries), np.concatenate(places), shards)
 
     return rows.select("text", "block").mapInArrow(read, PACK)
 
 
-def spelled(hashes: np.ndarray) -> str:
+def word_signs(hashes: np.ndarray) -> np.ndarray:
     """Words as one character each; different words can share one."""
-    return ((hashes % np.uint64(CODES)).astype("<u4") + np.uint32(FIRST_CODE)).tobytes().decode("utf-32-le")
-
-
-def automaton(texts: list[Words], phrases: np.ndarray) -> ahocorasick.Automaton | None:
-    """The ``phrases`` (hashes) of a block, with their words taken from its texts."""
-    machine = ahocorasick.Automaton()
-    for words in texts:
-        at, own = chosen_phrases(words)
-        own, first = np.unique(own, return_index=True)
-        text = spelled(words.hash)
-        for place in at[first[np.isin(own, phrases)]].tolist():
-            machine.add_word(text[place : place + PHRASE], True)
-    if not len(machine):
-        return None
+    return (hashes % np.uint64(CODES)).astype("<u4") + np.uint32(FIRST_CODE)
+
+
+def spelled(signs: np.ndarray) -> str:
+    return signs.tobytes().decode("utf-32-le")
+
+
+def automaton(phrases: np.ndarray) -> ahocorasick.Automaton:
+    """An automaton of the spelled ``phrases`` (entries) of a block."""
+    machine, signs = ahocorasick.Automaton(), spelled(phrases[:, 1:])
+    for start in range(0, len(signs), PHRASE):
+        machine.add_word(signs[start : start + PHRASE], True)
     machine.make_automaton()
     return machine
 
 
 def windows_near(words: Words, machine: ahocorasick.Automaton) -> np.ndarray:
     """Starts of the windows that hold a phrase of the automaton."""
-    ends = np.fromiter((end for end, _ in machine.iter(spelled(words.hash))), np.int64)
+    ends = np.fromiter((end for end, _ in machine.iter(spelled(word_signs(words.hash)))), np.int64)
     marks = np.zeros(len(words.hash) + 1, np.int64)
     np.add.at(marks, np.maximum(0, ends - WINDOW + 1), 1)
     np.add.at(marks, np.maximum(0, ends - PHRASE + 2), -1)
@@ -187,9 +210,9 @@ def scan_block(docs: pa.Table, lists: pa.Table) -> pa.Table:
     starts of the windows that may recur.
     """
     text = column(docs, "text").cast(pa.binary())
-    phrases, texts, results = unpacked(lists), list(batch_words(text)), []
-    machine = automaton(texts, phrases) if len(phrases) else None
-    for words in texts:
+    phrases, results = unpacked(lists, PHRASE_ENTRY), []
+    machine = automaton(phrases) if len(phrases) else None
+    for words in batch_words(text):
         starts = windows_near(words, machine) if machine else np.zeros(0, np.int64)
         edges = np.searchsorted(starts, words.first)
         for i in range(len(words.first) - 1):
@@ -205,7 +228,7 @@ def scan_block(docs: pa.Table, lists: pa.Table) -> pa.Table:
     return pa.table([column(docs, "doc_id"), n_words, n_removed, digest, column(docs, "block"), kept, near], names)
 
 
-def window_lists(rows: DataFrame, blocks: int) -> DataFrame:
+def window_lists(rows: DataFrame, shards: int) -> DataFrame:
     """Packed hashes of the windows noted in ``near``."""
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -214,7 +237,7 @@ def window_lists(rows: DataFrame, blocks: int) -> DataFrame:
             starts = from_ranges(words, near[words.row : words.row + len(words.first) - 1])
             hashes.append(runs_of(words, WINDOW)[0][starts])
             places.append(block[words.row + np.searchsorted(words.first, starts, "right") - 1])
-        return packed(np.concatenate(hashes), np.concatenate(places), blocks) if hashes else None
+        return packed(np.concatenate(hashes)[:, None], np.concatenate(places), shards) if hashes else None
 
     return map_batches(rows.select("text", "block", "near"), read, PACK)
 
@@ -222,7 +245,7 @@ def window_lists(rows: DataFrame, blocks: int) -> DataFrame:
 def cut_block(docs: pa.Table, lists: pa.Table) -> pa.Table:
     """Remove the words under the windows of ``docs`` that recur."""
     text, near = column(docs, "text").cast(pa.binary()), column(docs, "near").to_pylist()
-    repeated, results = unpacked(lists), []
+    repeated, results = unpacked(lists, 1)[:, 0], []
     for words in batch_words(text):
         starts = from_ranges(words, near[words.row : words.row + len(words.first) - 1])
         starts = starts[np.isin(runs_of(words, WINDOW)[0][starts], repeated)]
@@ -245,12 +268,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     The digest covers the words that stay, joined by single spaces. A missing
     text has no words.
     """
-    rows, blocks = in_blocks(docs)
-    phrases = recurring(phrase_lists(rows, blocks))
+    rows, shards = in_blocks(docs)
+    phrases = recurring(phrase_lists(rows, shards), PHRASE_ENTRY)
     scanned = rows.groupBy("block").cogroup(phrases.groupBy("block")).applyInArrow(scan_block, SCANNED)
     scanned = saved(scanned, "scanned")
     pending = scanned.where("near is not null").select("doc_id", "block", "text", "near")
-    windows = recurring(window_lists(pending, blocks))
+    windows = recurring(window_lists(pending, shards), 1)
     cut = pending.groupBy("block").cogroup(windows.groupBy("block")).applyInArrow(cut_block, RESULT)
     return scanned.where("near is null").select("doc_id", "n_words", "n_removed", "kept_sha256").unionByName(cut)
 

@@ -83,9 +83,14 @@ def test_near_groups_equal_pairwise_comparison(docs, rows):
     same([(r.doc_id,) for r in near_dedup.drop_near_duplicates(docs).collect()], [(i,) for i in first.values()])
 
 
-@pytest.mark.parametrize("similarity", [0.8, 0.9])
-def test_large_near_group_with_outliers(spark, similarity):
-    """Copies of one text with more and more changes link up as pairwise comparison says."""
+@pytest.mark.parametrize("similarity, chunk, pairs", [(0.8, 1024, 500), (0.8, 60, 20), (0.9, 60, 20)])
+def test_large_near_group_with_outliers(spark, monkeypatch, similarity, chunk, pairs):
+    """Copies of one text with more and more changes link up as pairwise comparison says.
+
+    Also where buckets are dealt into many chunks and the leader's text is copied.
+    """
+    monkeypatch.setattr(near_dedup, "CHUNK_TEXTS", chunk)
+    monkeypatch.setattr(near_dedup, "PAIRS_PER_COPY", pairs)
     rng = random.Random(7)
     base, texts = words(rng, 120), []
     for i in range(400):
@@ -275,3 +280,18 @@ def test_empty_tables(spark, docs):
 def test_pipeline(spark):
     found = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert found.where(F.size("ids") > 0).count() > 50
+
+
+def test_common_phrases_add_two_entries_for_a_block(spark, monkeypatch):
+    """A passage that stands in every document doesn't fill the task that counts it."""
+    rng = random.Random(8)
+    passage = words(rng, 40)
+    rows = [(i, " ".join(passage + words(rng, 5))) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 100_000)
+    blocks, shards = repeated_passages.in_blocks(docs)
+    size = 8 * repeated_passages.PHRASE_ENTRY
+    lists = repeated_passages.phrase_lists(blocks, shards).collect()
+    hashes = Counter(row["entries"][i : i + 8] for row in lists for i in range(0, len(row["entries"]), size))
+    assert max(hashes.values()) <= 2 * blocks.select("block").distinct().count() < 50
+    assert repeated_passages.remove_repeats(docs).where("n_removed < 40").isEmpty()
