@@ -33,12 +33,13 @@ from fundlens.llm.word_hashes import Words, batch_words, shingles
 WINDOW = 35
 PHRASE = 12
 BLOCK_BYTES = 8 << 20
-#: Code points that stand for words in an automaton, above the surrogates.
-FIRST_CODE, CODES = 0xE000, 0x10FFFF - 0xE000
+#: Bytes that stand for a word in an automaton. Single signs of more values would
+#: give its nodes thousands of branches, which are slow to search.
+WORD_BYTES = 2
 
 PACK = "shard long, block long, entries binary"
-#: A phrase's hash and its words, two to a number.
-PHRASE_ENTRY = 1 + PHRASE // 2
+#: A phrase's hash and its words, as 64-bit numbers.
+PHRASE_ENTRY = 1 + PHRASE * WORD_BYTES // 8
 
 
 def runs_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +141,7 @@ def phrase_lists(rows: DataFrame, shards: int) -> DataFrame:
             for words in batch_words(batch["text"]):
                 at, phrase = chosen_phrases(words)
                 signs = word_signs(words.hash)[at[:, None] + np.arange(PHRASE)]
-                entries.append(np.column_stack([phrase, signs.view(np.uint64).reshape(len(at), PHRASE // 2)]))
+                entries.append(np.column_stack([phrase, signs.view(np.uint64).reshape(len(at), PHRASE_ENTRY - 1)]))
                 places.append(block[words.row + np.searchsorted(words.first, at, "right") - 1])
             if entries:
                 yield packed(np.concatenate(entries), np.concatenate(places), shards)
@@ -149,26 +150,28 @@ def phrase_lists(rows: DataFrame, shards: int) -> DataFrame:
 
 
 def word_signs(hashes: np.ndarray) -> np.ndarray:
-    """Words as one character each; different words can share one."""
-    return (hashes % np.uint64(CODES)).astype("<u4") + np.uint32(FIRST_CODE)
+    """Words as WORD_BYTES each; different words can share them."""
+    return hashes.astype("<u2")
 
 
 def spelled(signs: np.ndarray) -> str:
-    return signs.tobytes().decode("utf-32-le")
+    return signs.tobytes().decode("latin-1")
 
 
 def automaton(phrases: np.ndarray) -> ahocorasick.Automaton:
     """An automaton of the spelled ``phrases`` (entries) of a block."""
-    machine, signs = ahocorasick.Automaton(), spelled(phrases[:, 1:])
-    for start in range(0, len(signs), PHRASE):
-        machine.add_word(signs[start : start + PHRASE], True)
+    machine, signs, size = ahocorasick.Automaton(), spelled(phrases[:, 1:]), PHRASE * WORD_BYTES
+    for start in range(0, len(signs), size):
+        machine.add_word(signs[start : start + size], True)
     machine.make_automaton()
     return machine
 
 
 def windows_near(words: Words, machine: ahocorasick.Automaton) -> np.ndarray:
     """Starts of the windows that hold a phrase of the automaton."""
-    ends = np.fromiter((end for end, _ in machine.iter(spelled(word_signs(words.hash)))), np.int64)
+    ends = np.fromiter((end for end, _ in machine.iter(spelled(word_signs(words.hash)))), np.int64) + 1
+    # An occurrence ends where a word does.
+    ends = ends[ends % WORD_BYTES == 0] // WORD_BYTES - 1
     marks = np.zeros(len(words.hash) + 1, np.int64)
     np.add.at(marks, np.maximum(0, ends - WINDOW + 1), 1)
     np.add.at(marks, np.maximum(0, ends - PHRASE + 2), -1)
