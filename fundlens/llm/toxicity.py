@@ -6,8 +6,8 @@ than chance explains. Examples and documents become TF-IDF vectors over these
 terms. An inverted index finds each document's nearest examples by exact cosine.
 It keeps the largest weight of every term in each block of examples, so blocks
 that can't hold a nearer example are skipped. The neighbours vote with the square
-of their cosine, next to the share of toxic examples among those without any
-marked term.
+of their cosine. What the votes of both sides mean is learned from the examples
+themselves, each of which is scored by the others.
 """
 
 from __future__ import annotations
@@ -167,13 +167,15 @@ class Scorer:
     weight: np.ndarray
     #: Share of toxic examples among those without any of the terms.
     unmarked: float
+    #: Log odds of a toxic text: a constant, and what a toxic and another vote add.
+    odds: tuple[float, float, float] = (0.0, 1.0, -1.0)
 
     def __post_init__(self):
         self.vocabulary = Vocabulary(self.terms)
         self.known = functools.lru_cache(maxsize=2_000)(self._score)
 
-    def nearest(self, terms: list[int], weights: np.ndarray) -> list[tuple[float, int]]:
-        """Cosine and place of the nearest examples, ties to the earlier place."""
+    def nearest(self, terms: list[int], weights: np.ndarray, most: int = NEIGHBOURS) -> list[tuple[float, int]]:
+        """Cosine and place of the ``most`` nearest examples, ties to the earlier place."""
         terms = np.array(terms)
         first, end = self.runs[terms], self.runs[terms + 1]
         runs, weights = ranges(first, end), np.repeat(weights, end - first)
@@ -182,7 +184,7 @@ class Scorer:
         best: list[tuple[float, int]] = []
         done, step = 0, FIRST_BLOCKS
         while done < len(order):
-            least = -best[-1][0] - 1e-6 if len(best) == NEIGHBOURS else 0
+            least = -best[-1][0] - 1e-6 if len(best) == most else 0
             blocks = order[done : done + step]
             blocks = blocks[(bounds[blocks] > 0) & (bounds[blocks] >= least)]
             if not len(blocks):
@@ -194,18 +196,24 @@ class Scorer:
             at = ranges(first, end)
             cosines = np.round(np.bincount(self.place[at], np.repeat(weights[own], end - first) * self.weight[at]), 6)
             near = np.flatnonzero(cosines)
-            near = near[np.argsort(-cosines[near], kind="stable")[:NEIGHBOURS]]
-            best = sorted(best + list(zip((-cosines[near]).tolist(), near.tolist())))[:NEIGHBOURS]
+            near = near[np.argsort(-cosines[near], kind="stable")[:most]]
+            best = sorted(best + list(zip((-cosines[near]).tolist(), near.tolist())))[:most]
             done, step = done + step, 2 * step
         return [(-c, i) for c, i in best]
 
+    def votes(self, counts: dict[int, int], own_id: int | None = None) -> tuple[float, float, list[int]]:
+        """Votes for toxic and for other, and the ids of the voters, for the counts
+        of a text's terms. The example ``own_id`` has no vote."""
+        terms = sorted(counts)
+        weights = (1 + np.log([counts[t] for t in terms])) * self.idf[terms]
+        found = self.nearest(terms, weights / np.linalg.norm(weights), NEIGHBOURS + (own_id is not None))
+        found = [(c * c, i) for c, i in found if self.ids[i] != own_id][:NEIGHBOURS]
+        toxic = sum(vote for vote, i in found if self.toxic[i])
+        return toxic, sum(vote for vote, i in found if not self.toxic[i]), [int(self.ids[i]) for _, i in found]
+
     def _score(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list[int]]:
-        terms = [t for t, _ in counts]
-        weights = (1 + np.log([n for _, n in counts])) * self.idf[terms]
-        found = self.nearest(terms, weights / np.linalg.norm(weights))
-        votes = sum(c * c for c, _ in found)
-        toxic = sum(c * c for c, i in found if self.toxic[i])
-        return (self.unmarked + toxic) / (1 + votes), [int(self.ids[i]) for _, i in found]
+        toxic, other, voters = self.votes(dict(counts))
+        return 0.5 + 0.5 * math.tanh(np.dot(self.odds, (1, toxic, other)) / 2), voters
 
     def score(self, text: pa.Array) -> list[tuple[float, list[int]]]:
         """For each text its score, from 0 to 1, and the ids of the examples that voted."""
@@ -218,7 +226,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> Score
 
     Without labels, or with labels of one kind only, all texts score the same.
     """
-    examples = labelled_examples(docs, labels, most)
+    examples = saved(labelled_examples(docs, labels, most), "examples")
     sizes = examples.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.col("toxic").cast("int")), F.lit(0)).alias("toxic"))
     total, all_toxic = sizes.first()
     terms = marking_terms(examples, all_toxic, total) if 0 < all_toxic < total else np.zeros(0, np.uint64)
@@ -233,7 +241,42 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> Score
     schema = "doc_id long, toxic boolean, terms array<int>, counts array<int>"
     # At most `most` examples. Those that share their most typical terms come together.
     marked = map_batches(examples, describe, schema).where(F.size("terms") > 0).orderBy("terms", "doc_id").toArrow()
-    return build_scorer(terms, marked, all_toxic, total)
+    scorer = build_scorer(terms, marked, all_toxic, total)
+    return calibrated(scorer, examples) if len(terms) else scorer
+
+
+def calibrated(scorer: Scorer, examples: DataFrame) -> Scorer:
+    """``scorer`` with the odds that explain the labels of its ``examples`` best.
+
+    The votes on an example are those of the others, as for a new text.
+    """
+    scorer_in_task = sent(examples, scorer)
+
+    def vote(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own, rows = scorer_in_task(), []
+        for doc_id, toxic, counts in zip(batch["doc_id"].to_pylist(), batch["toxic"].to_pylist(), own.vocabulary.counts(batch["text"])):
+            if counts:
+                rows.append((*own.votes(counts, doc_id)[:2], toxic))
+        columns = zip(*rows) if rows else ((), (), ())
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.float64(), pa.float64(), pa.bool_()))], ["yes", "no", "toxic"])
+
+    # At most as many rows as there are examples.
+    votes = map_batches(examples, vote, "yes double, no double, toxic boolean").toArrow()
+    return dataclasses.replace(scorer, odds=fitted_odds(votes["yes"].to_numpy(), votes["no"].to_numpy(), votes["toxic"].to_numpy()))
+
+
+def fitted_odds(yes: np.ndarray, no: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
+    """Logistic regression of ``toxic`` on both kinds of votes, with a slight pull to zero."""
+    x, odds = np.column_stack([np.ones(len(yes)), yes, no]), np.zeros(3)
+    pull = np.diag([1e-3, 1.0, 1.0])
+    for _ in range(100):
+        share = 1 / (1 + np.exp(-x @ odds))
+        slope = x.T @ (share - toxic) + pull @ odds
+        change = np.linalg.solve((x * (share * (1 - share))[:, None]).T @ x + pull, slope)
+        odds = odds - change
+        if np.abs(change).max() < 1e-9:
+            break
+    return tuple(odds.tolist())
 
 
 def build_scorer(terms: np.ndarray, marked: pa.Table, all_toxic: int, total: int) -> Scorer:
