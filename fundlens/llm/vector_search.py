@@ -2,7 +2,7 @@
 
 Vectors are dealt into buckets of similar length. A query's k-th best score so
 far, divided by both lengths, is the cosine that a vector of a bucket must reach
-to matter. Where that exceeds 1 the whole bucket is skipped (length pruning).
+to matter. Where that exceeds 1 the query is never sent there (length pruning).
 Where it is high, each strong coordinate of the query bounds the same coordinate
 of any vector that can reach it, which leaves few to verify (coordinate
 pruning). Low thresholds prune by length alone. What is left is verified by its
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.tables import read_table
@@ -43,22 +43,35 @@ def scaled(vectors: DataFrame) -> DataFrame:
     )
 
 
-def with_block(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """Add the number of each vector's block, the longest vectors first, and
-    return the number of blocks. Blocks hold about BLOCK_ROWS vectors of one bucket."""
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v))
-    bucket = F.floor(F.log(F.greatest(length, F.lit(1.0))) / F.log(F.lit(LENGTH_RATIO)))
-    measured = vectors.withColumn("bucket", bucket)
+def length(vector: Column) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, v: s + v * v))
+
+
+def length_bucket(size: Column) -> Column:
+    return F.floor(F.log(F.greatest(size, F.lit(1.0))) / F.log(F.lit(LENGTH_RATIO)))
+
+
+def with_block(vectors: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Add the number of each vector's block, the longest vectors first.
+
+    Also return how many blocks hold vectors as long as those of each ``bucket``,
+    as ``end``, and the number of all blocks. A block has about BLOCK_ROWS
+    vectors of one bucket.
+    """
+    measured = vectors.withColumn("bucket", length_bucket(length(F.col("vector"))))
     # Lengths are finite doubles, so there are at most a few thousand buckets.
-    sizes = sorted(measured.groupBy("bucket").count().collect(), reverse=True)
-    total, offsets = 0, []
-    for row in sizes:
-        parts = -(-row["count"] // BLOCK_ROWS)
-        offsets.append((row["bucket"], total, parts))
+    sizes = {row["bucket"]: row["count"] for row in measured.groupBy("bucket").count().collect()}
+    total, offsets, ends = 0, [], []
+    for bucket in range(max(sizes, default=0), min(sizes, default=1) - 1, -1):
+        parts = -(-sizes.get(bucket, 0) // BLOCK_ROWS)
+        offsets.append((bucket, total, parts))
         total += parts
-    table = vectors.sparkSession.createDataFrame(offsets, "bucket long, offset int, parts int")
+        ends.append((bucket, total))
+    spark = vectors.sparkSession
+    table = spark.createDataFrame(offsets, "bucket long, offset int, parts int")
     block = F.col("offset") + F.pmod(F.xxhash64("vec_id"), F.col("parts"))
-    return measured.join(F.broadcast(table), "bucket").select("vec_id", "vector", block.cast("int").alias("block")), total
+    numbered = measured.join(F.broadcast(table), "bucket").select("vec_id", "vector", block.cast("int").alias("block"))
+    return numbered, spark.createDataFrame(ends, "bucket long, end int"), total
 
 
 def matrix(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
@@ -118,12 +131,14 @@ def best_of_block(
     return found
 
 
-def search_blocks(queries: DataFrame, vectors: DataFrame, first: int, last: int, k: int) -> DataFrame:
-    """Ask each packed group of ``queries`` of the blocks from ``first`` to before ``last``."""
-    packed = vectors.where(F.col("block").between(first, last - 1)).groupBy("block").agg(
-        F.collect_list(F.struct("vec_id", "vector")).alias("vectors")
+def search_blocks(queries: DataFrame, vectors: DataFrame, groups: int, k: int) -> DataFrame:
+    """Ask each query of the blocks from ``first`` to before ``end``, in ``groups`` for each block."""
+    packed = vectors.groupBy("block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("vectors"))
+    blocks = F.sequence(F.col("first"), F.col("end") - 1)
+    asked = queries.where("first < end").withColumn("block", F.explode(blocks))
+    asked = asked.groupBy("block", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group")).agg(
+        F.collect_list(F.struct("vec_id", "vector", "least")).alias("queries")
     )
-    asked = queries.withColumn("block", F.explode(F.sequence(F.lit(first), F.lit(last - 1))))
 
     def search(batches):
         for batch in batches:
@@ -138,11 +153,14 @@ def search_blocks(queries: DataFrame, vectors: DataFrame, first: int, last: int,
     return joined.mapInArrow(search, "query_id long, vec_id long, score long")
 
 
-def packed_queries(queries: DataFrame, groups: int) -> DataFrame:
-    group = F.pmod(F.xxhash64("vec_id"), F.lit(groups))
-    return queries.groupBy(group.alias("group")).agg(
-        F.collect_list(F.struct("vec_id", "vector", "least")).alias("queries")
-    ).drop("group")
+def reachable(queries: DataFrame, ends: DataFrame) -> DataFrame:
+    """Add the ``end`` of the blocks whose vectors are long enough for ``least``.
+
+    Queries that no vector is long enough for are left out.
+    """
+    lowest = ends.agg(F.min("bucket")).scalar()
+    needed = F.when(F.col("least") > 0, F.col("least") / length(F.col("vector")) * (1 - SLACK)).otherwise(F.lit(0.0))
+    return queries.withColumn("bucket", F.greatest(length_bucket(needed), lowest)).join(F.broadcast(ends), "bucket").drop("bucket")
 
 
 def best_matches(found: DataFrame, k: int) -> DataFrame:
@@ -158,19 +176,19 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
     vector asks; vectors that share an id all take part, except for a query of
     that id. Ties go to the smaller id. Without vectors the result is empty.
     """
-    numbered, total = with_block(vectors)
+    numbered, ends, total = with_block(vectors)
     if not total:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     groups = max(1, -(-queries.count() // QUERY_ROWS))
-    open_queries = queries.withColumn("least", F.lit(float("-inf")))
     # The longest vectors tend to score highest; they give the first thresholds.
-    first = cut_lineage(search_blocks(packed_queries(open_queries, groups), numbered, 0, min(total, 1), k))
+    longest = queries.select("*", F.lit(float("-inf")).alias("least"), F.lit(0).alias("first"), F.lit(1).alias("end"))
+    first = cut_lineage(search_blocks(longest, numbered.where("block = 0"), groups, k))
     reached = (
         best_matches(first, k).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("least"))
     )
-    known = queries.join(reached, "vec_id", "left").fillna(float("-inf"), ["least"])
-    rest = search_blocks(packed_queries(known, groups), numbered, 1, total, k) if total > 1 else first.limit(0)
+    known = queries.join(reached, "vec_id", "left").fillna(float("-inf"), ["least"]).withColumn("first", F.lit(1))
+    rest = search_blocks(reachable(known, ends), numbered.where("block > 0"), groups, k)
     return best_matches(first.unionByName(rest), k).select("query_id", "rank", "vec_id", "score")
 
 

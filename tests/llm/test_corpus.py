@@ -195,6 +195,28 @@ def test_nearest_vectors(spark):
     same([(r.query_id, r["rank"], r.vec_id, r.score) for r in found], expected)
 
 
+def test_queries_reach_only_blocks_that_are_long_enough(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 10)
+    rng = np.random.default_rng(5)
+    vectors = [(i, (rng.normal(size=4) * 2.0 ** (i % 12)).round().tolist()) for i in range(600)]
+    table = spark.createDataFrame(vectors, "vec_id long, vector array<double>")
+    numbered, ends, total = vector_search.with_block(table)
+    lengths = {}
+    for row in numbered.collect():
+        lengths.setdefault(row.block, []).append(np.linalg.norm(row.vector))
+    least = [(i, [3.0, 4.0], needed * 5.0) for i, needed in enumerate([-1.0, 1.0, 50.0, 900.0, 1e9])]
+    asked = vector_search.reachable(spark.createDataFrame(least, "vec_id long, vector array<double>, least double"), ends)
+    reach = {row.vec_id: row.end for row in asked.collect()}
+    assert reach[0] == total and reach[3] < reach[2] < total and 4 not in reach
+    for i, _, score in least[:4]:
+        assert all(max(own) < score / 5 for block, own in lengths.items() if block >= reach[i])
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.top_k(table.where("vec_id % 50 = 0"), table).collect()}
+    own = {i: np.array(v) for i, v in vectors}
+    for q in range(0, 600, 50):
+        best = sorted((-int(own[q] @ v), i) for i, v in own.items() if i != q)[:5]
+        assert [found[q, rank] for rank in range(1, 6)] == [(i, -score) for score, i in best]
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = slots.measured(spark.range(5000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), (F.col("id") % 90).cast("int")).alias("text")))
     sizes = slots.slot_sizes(rows)
@@ -219,6 +241,15 @@ def test_toxicity_on_held_out_labels(spark):
     assert toxicity.toxicity_scores(table.drop("toxic"), table.select("doc_id", "toxic").limit(0)).where("score != 0").isEmpty()
 
 
+def test_toxic_documents_are_found_by_held_out_labels(spark):
+    """At least nine of ten, and hardly a false alarm."""
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
+    found = toxicity.document_toxicity(spark, tables).where("held_out").join(labels, "doc_id")
+    counts = {(row.toxic, row.predicted): row["count"] for row in found.groupBy("toxic", "predicted").count().collect()}
+    assert counts[1, 1] >= 9 * counts.get((1, 0), 0) and counts.get((0, 1), 0) <= 0.01 * counts[0, 0]
+
+
 def test_toxic_words_count_beside_each_other(spark):
     """Two words that always come together in labelled texts each mark a text on their own."""
     rng = random.Random(4)
