@@ -15,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlens.llm.tables import keep_rows, read_table, row_key, text_digest
+from fundlens.llm.tables import keep_rows, read_table, row_key, saved, text_digest
 from fundlens.runtime import cut_lineage
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-HOT_SHARE = 500
-PIECES = 64
+#: Rows of one text that a task compares; more are split into pieces.
+PIECE_ROWS = 1000
 SPLITTER_CHARS = 32
 
 
@@ -36,12 +36,15 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"))
     texts = texts.withColumn("hash", F.xxhash64("content"))
 
-    sizes = texts.groupBy("hash").count()
-    total = docs.count()
-    # More than one row in HOT_SHARE each, so no more than HOT_SHARE values.
-    hot = [r["hash"] for r in sizes.where(F.col("count") * HOT_SHARE > total).where("count > 1000").collect()]
-
-    piece = F.when(F.col("hash").isin(hot), F.pmod(F.xxhash64("doc_id"), F.lit(PIECES))).otherwise(F.lit(-1))
+    sizes = texts.groupBy("hash").count().where(F.col("count") > PIECE_ROWS)
+    # Saved, so that Spark knows its size before it joins the texts.
+    hot = saved(sizes.select("hash", F.ceil(F.col("count") / PIECE_ROWS).alias("pieces")), "frequent_texts")
+    split_any = not hot.isEmpty()
+    if split_any:
+        texts = texts.join(hot, "hash", "left")
+        piece = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("pieces")), F.lit(-1))
+    else:
+        piece = F.lit(-1)
     splitter = [F.col("start"), F.col("hash"), F.col("piece")]
     run = Window.partitionBy(*splitter, "content")
     in_order = run.orderBy(F.col("doc_id").asc_nulls_last())
@@ -58,7 +61,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
             text_digest("content").alias("text_sha256"),
         )
     )
-    if not hot:
+    if not split_any:
         return runs.select(
             "doc_id",
             F.col("first_id").alias("keep_id"),
@@ -75,7 +78,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         .agg(F.min(best).alias("best"), F.sum("run_size").alias("total"))
     )
     split = F.col("best").isNotNull()
-    return runs.join(F.broadcast(joined), "text_sha256", "left").select(
+    return runs.join(saved(joined, "joined_pieces"), "text_sha256", "left").select(
         "doc_id",
         F.when(split, F.col("best.first_id")).otherwise(F.col("first_id")).alias("keep_id"),
         F.coalesce("total", "run_size").alias("group_size"),

@@ -155,23 +155,23 @@ def mix(
     epochs: int = MAX_EPOCHS,
     seed: int = SEED,
 ) -> DataFrame:
-    """``docs`` that the mixture holds, with the columns ``_domain``
-    and ``_copies``: how often it holds them.
+    """Documents of the mixture: ``document``, a struct of all columns of ``docs``,
+    its ``domain``, and ``copies``: how often the mixture holds it.
 
     The budget is ``budget_share`` of the words of all documents. A missing
     language or source counts as one named "unknown". Documents without words
     add nothing to a budget and come along with the documents around them. Rows
     that repeat both id and text are taken or left together.
     """
-    named = docs.withColumns(
-        {
-            "_domain": source_domain(F.col("source")),
-            "_lang": F.coalesce("lang", F.lit(MISSING)),
-            "_source": F.coalesce("source", F.lit(MISSING)),
-            "_document": F.xxhash64("doc_id", "text"),
-        }
+    named = docs.select(
+        F.struct("*").alias("document"),
+        source_domain(F.col("source")).alias("_domain"),
+        F.coalesce("lang", F.lit(MISSING)).alias("_lang"),
+        F.coalesce("source", F.lit(MISSING)).alias("_source"),
+        F.xxhash64("doc_id", "text").alias("_document"),
     )
-    measured = saved(named.select("_domain", "_lang", "_source", "_document", word_tokens(F.col("text")).alias("tokens")), "measured")
+    tokens = word_tokens(F.col("document.text")).alias("tokens")
+    measured = saved(named.select("_domain", "_lang", "_source", "_document", tokens), "measured")
     plan = saved(plan_mixture(measured, budget_share, weights, epochs, seed), "mixture")
     if plan.count() <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
@@ -179,18 +179,17 @@ def mix(
     copies = F.col("_plan_epochs") + (place_in_epoch(seed, "_plan_epochs") <= F.col("_plan_last_place")).cast("long")
     return (
         named.join(plan, path_of(len(LEVELS)) == F.col("_plan_path"))
-        .withColumn("_copies", copies)
-        .where("_copies > 0")
-        .select(*docs.columns, "_domain", "_copies")
+        .select("document", F.col("_domain").alias("domain"), copies.alias("copies"))
+        .where("copies > 0")
     )
 
 
 def mixed_corpus(docs: DataFrame) -> DataFrame:
     """The mixture as rows of ``docs``, repeated as often as it holds them."""
-    return mix(docs).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    return mix(docs).select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents of the whole table the mixture holds, and how often."""
     mixture = mix(read_table(spark, tables_dir, "documents"))
-    return mixture.select("doc_id", F.col("_domain").alias("domain"), "lang", "source", F.col("_copies").alias("copies"))
+    return mixture.select("document.doc_id", "domain", "document.lang", "document.source", "copies")

@@ -46,9 +46,9 @@ def keep_rows(docs: DataFrame, digest: Column, kept: DataFrame) -> DataFrame:
 
     The join and the removal of repeated rows share one exchange of the texts.
     """
-    keyed = docs.withColumn("_row_key", row_key(docs["doc_id"], digest))
-    kept = kept.select(F.col("key").alias("_row_key"))
-    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)
+    # As one struct, the columns of ``docs`` can't clash with the key.
+    keyed = docs.select(F.struct("*").alias("document"), row_key(docs["doc_id"], digest).alias("key"))
+    return keyed.join(kept.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def numbered(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

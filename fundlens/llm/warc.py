@@ -9,6 +9,7 @@ those that finished tasks report are read, so a lost or repeated task does no ha
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import struct
 import uuid
@@ -21,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.tables import read_table
+from fundlens.llm.tables import read_table, saved
 from fundlens.runtime import cut_lineage, new_work_dir
 
 #: Magic number of the skippable frame that holds a WARC file's dictionary.
@@ -32,7 +33,6 @@ MIN_SAMPLES = 8
 LEVEL = 3
 #: Smaller payloads are always stored whole.
 MIN_REVISIT_BYTES = 100
-FETCH_TIME = "1970-01-01T00:00:00Z"
 
 
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
@@ -44,14 +44,16 @@ def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def record(kind: str, page_id: int | None, url: str | None, digest: str, refers_to: int | None, payload: bytes) -> bytes:
+def record(
+    kind: str, page_id: int | None, url: str | None, digest: str, refers_to: int | None, payload: bytes, written_at: str
+) -> bytes:
     """One WARC record; a URL's line breaks are escaped, as header lines can't hold them."""
     clean = (url or "").replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A")
     lines = [
         "WARC/1.1",
         f"WARC-Type: {kind}",
         f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
-        f"WARC-Date: {FETCH_TIME}",
+        f"WARC-Date: {written_at}",
         f"WARC-Target-URI: {clean}",
         f"WARC-Payload-Digest: sha256:{digest}",
         "Content-Type: text/html; charset=utf-8",
@@ -136,8 +138,9 @@ def with_roles(pages: DataFrame) -> DataFrame:
     digests = rows.select("page_id", "digest", F.octet_length(payload).alias("size"))
     digests = cut_lineage(digests.where(F.col("page_id").isNotNull() & (F.col("size") >= MIN_REVISIT_BYTES)))
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
+    # Saved, so that Spark can split the join of a payload that very many pages share.
     revisits = (
-        digests.join(first.where("n > 1"), "digest")
+        digests.join(saved(first.where("n > 1"), "repeated_payloads"), "digest")
         .where("page_id > refers_to")
         .select("page_id", "digest", "refers_to")
         .distinct()
@@ -146,8 +149,12 @@ def with_roles(pages: DataFrame) -> DataFrame:
 
 
 def write_pages(pages: DataFrame, folder: str) -> DataFrame:
-    """Archive every page under ``folder``; return one row per finished file."""
+    """Archive every page under ``folder``; return one row per finished file.
+
+    Pages don't say when they were fetched, so records carry the time of writing.
+    """
     schema = "path string, records long"
+    written_at = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches):
         count = 0
@@ -161,7 +168,7 @@ def write_pages(pages: DataFrame, folder: str) -> DataFrame:
                     revisit = refers_to is not None
                     kind = "revisit" if revisit else "response"
                     count += 1
-                    yield record(kind, page_id, url, digest, refers_to, b"" if revisit else payload)
+                    yield record(kind, page_id, url, digest, refers_to, b"" if revisit else payload, written_at)
 
         system, root = open_folder(folder)
         system.create_dir(root, recursive=True)
@@ -210,7 +217,11 @@ def read_pages(files: DataFrame, folder: str) -> DataFrame:
 
 def archived_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Write all pages, read the archives back, and give revisits the size of
-    the payload that they refer to."""
+    the payload that they refer to.
+
+    One row per row of ``pages``. A missing page is an empty one; repeated rows
+    are archived again, as revisits if they are long enough.
+    """
     read = cut_lineage(read_pages(write_pages(pages, folder), folder))
     originals = (
         read.where("record_type = 'response'")
@@ -218,7 +229,7 @@ def archived_pages(pages: DataFrame, folder: str) -> DataFrame:
         .groupBy(F.col("page_id").alias("refers_to"), "payload_digest")
         .agg(F.max("payload_bytes").alias("original_bytes"))
     )
-    return read.join(originals, ["refers_to", "payload_digest"], "left").select(
+    return read.join(saved(originals, "originals"), ["refers_to", "payload_digest"], "left").select(
         "page_id",
         F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"),
         "payload_digest",

@@ -289,7 +289,7 @@ def test_mixture_fills_its_budget(spark, docs):
     rows = [(i, "one two three", "en", f"src{i % 4 * 5}") for i in range(4000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     mixed = mixing.mix(table, budget_share=0.5)
-    assert abs(mixed.agg(F.sum("_copies")).first()[0] - 2000) <= 4
+    assert abs(mixed.agg(F.sum("copies")).first()[0] - 2000) <= 4
     assert mixed.exceptAll(mixing.mix(table.repartition(7), budget_share=0.5)).isEmpty()
     assert mixing.mixed_corpus(docs).columns == docs.columns
 
@@ -298,7 +298,28 @@ def test_long_document_fills_its_source(spark):
     rows = [(i, "word " * (1000 if i == 5 else 10), "en", "src1") for i in range(11)]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), budget_share=0.9)
     # 990 of 1,100 words are wanted, and every choice without the long document has 100 at most.
-    assert mixed.where("doc_id = 5").count() == 1
+    assert mixed.where("document.doc_id = 5").count() == 1
+
+
+def test_columns_of_the_caller_stay(spark, docs):
+    """Whatever their names, also those that the operators use themselves."""
+    names = ["_domain", "_copies", "_copy", "_plan_path", "_row_key", "key", "document", "domain", "copies", "digest", "tokens"]
+    table = docs.select("*", *[F.lit(name).alias(name) for name in names])
+    for job in (mixing.mixed_corpus, exact_dedup.drop_duplicates, near_dedup.drop_near_duplicates):
+        found = job(table)
+        assert found.columns == table.columns
+        rows = found.select(*names).distinct().collect()
+        assert [tuple(row) for row in rows] == [tuple(names)], job
+
+
+def test_frequent_texts_are_compared_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "PIECE_ROWS", 10)
+    rows = [(i, ["same  text", "same text", f"own {i}", None][i % 4]) for i in range(400)] + [(None, "same text")]
+    found = exact_dedup.duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = {row.doc_id: (row.keep_id, row.group_size, row.kept) for row in found}
+    same = {i: (0, 201, i == 0) for i in (None, *range(400)) if i is None or i % 4 < 2}
+    empty = {i: (3, 100, i == 3) for i in range(3, 400, 4)}
+    assert groups == {**same, **empty, **{i: (i, 1, True) for i in range(2, 400, 4)}}
 
 
 def test_empty_tables(spark, docs):
