@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from fundlens.llm.licence_texts import LICENCE_TEXTS
 from fundlens.llm.tables import id_and_text, map_batches, read_table
 from fundlens.llm.word_hashes import NOT_ALNUM, Words, batch_words, mix, word_hash
 
@@ -30,24 +31,6 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Notices that licensed files carry, by label.
-TEMPLATES = {
-    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-        Software is furnished to do so, subject to the following conditions""",
-    "apache": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
-        file except in compliance with the License. You may obtain a copy of the License at""",
-    "gpl": """This program is free software: you can redistribute it and/or modify it under the terms
-        of the GNU General Public License as published by the Free Software Foundation, either version 3
-        of the License, or (at your option) any later version.""",
-    "bsd": """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met: Redistributions of source code must
-        retain the above copyright notice, this list of conditions and the following disclaimer.""",
-    "cc-by": """This work is licensed under a Creative Commons Attribution 4.0 International License.""",
-}
-
 MIN_MATCH = 4
 MAX_GAP = 8
 MIN_COVERAGE = 0.5
@@ -62,16 +45,21 @@ class SuffixAutomaton:
 
     def __init__(self, texts: list[list[int]]):
         self.next: list[dict[int, int]] = [{}]
-        self.link, self.length, self.first_end = [-1], [0], [(-1, -1)]
+        self.link, self.length = [-1], [0]
+        #: Where the runs of each state end, as text and place.
+        self.ends: list[list[tuple[int, int]]] = [[]]
         for number, text in enumerate(texts):
             last = 0
             for place, word in enumerate(text):
-                last = self._extend(last, word, (number, place))
+                last = self._extend(last, word)
+                self.ends[last].append((number, place))
+        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__, reverse=True):
+            self.ends[self.link[state]] += self.ends[state]
 
-    def _state(self, moves: dict[int, int], length: int, first_end: tuple[int, int]) -> int:
+    def _state(self, moves: dict[int, int], length: int) -> int:
         self.next.append(moves)
         self.length.append(length)
-        self.first_end.append(first_end)
+        self.ends.append([])
         self.link.append(0)
         return len(self.next) - 1
 
@@ -80,17 +68,17 @@ class SuffixAutomaton:
         target = self.next[state][word]
         if self.length[target] == self.length[state] + 1:
             return target
-        copy = self._state(dict(self.next[target]), self.length[state] + 1, self.first_end[target])
+        copy = self._state(dict(self.next[target]), self.length[state] + 1)
         self.link[copy], self.link[target] = self.link[target], copy
         while state >= 0 and self.next[state].get(word) == target:
             self.next[state][word] = copy
             state = self.link[state]
         return copy
 
-    def _extend(self, last: int, word: int, end: tuple[int, int]) -> int:
+    def _extend(self, last: int, word: int) -> int:
         if word in self.next[last]:
             return self._split(last, word)
-        new = self._state({}, self.length[last] + 1, end)
+        new = self._state({}, self.length[last] + 1)
         while last >= 0 and word not in self.next[last]:
             self.next[last][word] = new
             last = self.link[last]
@@ -117,14 +105,15 @@ class SuffixAutomaton:
 
 
 class LicenceScanner:
-    def __init__(self, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES):
+    def __init__(self, phrases: dict[str, str] = PHRASES, templates: dict[str, list[str]] = LICENCE_TEXTS):
         self.phrase_labels = list(phrases.values())
-        self.template_labels = list(templates)
-        hashed = [[word_hash(w) for w in words_of(t)] for t in [*templates.values(), *phrases]]
+        self.template_labels = [label for label, texts in templates.items() for _ in texts]
+        passages = [text for texts in templates.values() for text in texts]
+        hashed = [[word_hash(w) for w in words_of(t)] for t in [*passages, *phrases]]
         self.sizes = [len(t) for t in hashed]
         self.automaton = SuffixAutomaton(hashed)
-        ends = {self.automaton.find(t): i for i, t in enumerate(hashed[len(templates) :])}
-        phrase_sizes = self.sizes[len(templates) :]
+        ends = {self.automaton.find(t): i for i, t in enumerate(hashed[len(passages) :])}
+        phrase_sizes = self.sizes[len(passages) :]
         #: Phrases among the suffixes of each state, with their word counts.
         self.phrases_at: list[list[tuple[int, int]]] = []
         for state in range(len(self.automaton.next)):
@@ -138,8 +127,8 @@ class LicenceScanner:
         self.pairs = np.sort(pair_hash(*np.array(sorted(pairs), dtype=np.uint64).T))
 
     def scan(self, words: np.ndarray) -> tuple[list[tuple[int, int]], dict[str, tuple[int, int, float]]]:
-        """Phrase places ``(start, phrase)``, and each template's best covered
-        span ``label: (first word, end, covered share)``.
+        """Phrase places ``(start, phrase)``, and the span where a template of each
+        label is covered best, ``label: (first word, end, covered share)``.
 
         Only runs of words whose every neighbouring pair occurs in a template
         can hold a match of two words, so the automaton reads those alone.
@@ -152,20 +141,21 @@ class LicenceScanner:
         edges = np.flatnonzero(np.diff(np.concatenate([[False], known, [False]])))
         for begin, end in edges.reshape(-1, 2).tolist():
             self._scan_run(begin, words[begin : end + 1].tolist(), places, matches)
-        return places, {
-            self.template_labels[t]: span
-            for t, found in matches.items()
-            if (span := chain(found, self.sizes[t]))[2] >= MIN_COVERAGE
-        }
+        spans: dict[str, tuple[int, int, float]] = {}
+        for template, found in matches.items():
+            label, span = self.template_labels[template], chain(found, self.sizes[template])
+            if span[2] >= max(MIN_COVERAGE, spans.get(label, span)[2]):
+                spans[label] = span
+        return places, spans
 
     def _scan_run(self, begin: int, run: list[int], places: list, matches: dict) -> None:
         steps = [*self.automaton.walk(run), (0, 0)]
         for i, (state, length) in enumerate(steps[:-1]):
             places += [(begin + i + 1 - n, p) for p, n in self.phrases_at[state] if n <= length]
             if length >= MIN_MATCH and steps[i + 1][1] <= length:  # it can't be extended
-                template, last = self.automaton.first_end[state]
-                if template < len(self.template_labels):
-                    matches[template].append((begin + i + 1 - length, last + 1 - length, length))
+                for template, last in self.automaton.ends[state]:
+                    if template < len(self.template_labels):
+                        matches[template].append((begin + i + 1 - length, last + 1 - length, length))
 
 
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -17,7 +18,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fundlens.llm import bpe, components, exact_dedup, licenses, mixing, near_dedup, repeated_passages, slots, toxicity, vector_search, warc
+from fundlens.llm import bpe, components, exact_dedup, licence_texts, licenses, mixing, near_dedup, repeated_passages, slots, toxicity, vector_search, warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, component string"
 WHITE = r"[\x20\x09-\x0D]+"
@@ -149,7 +150,7 @@ def test_tokens_round_trip(docs, rows):
 
 
 def test_licence_phrases_and_notices(spark):
-    notice = licenses.TEMPLATES["bsd"]
+    notice = licence_texts.LICENCE_TEXTS["bsd"][0]
     rows = [(1, "MIT License, cc by. CC-BY"), (2, notice), (3, None), (4, "mit licenses")]
     found = {r.doc_id: r for r in licenses.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert (found[1].n_base, found[1].first_word, found[1].last_word, found[1].base_labels) == (3, 0, 4, "cc-by,mit")
@@ -158,6 +159,32 @@ def test_licence_phrases_and_notices(spark):
     assert found[4].n_base == 0
 
 
+def test_licence_phrases_equal_a_plain_search(docs, rows):
+    found = {(r.doc_id, r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in licenses.scan_licences(docs).collect()}
+    for row in rows:
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), row[1] or ""))
+        places = [(i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(own)) if own[i : i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places]
+        labels = ",".join(sorted({label for _, label in places}))
+        assert (row[0], len(own), len(places), min(starts, default=None), max(starts, default=None), labels) in found
+
+
+def test_licence_bodies_give_labels_of_their_own(spark):
+    """Every passage is found without any of the named phrases, also between other words."""
+    rng = random.Random(9)
+    rows = []
+    for label, passages in licence_texts.LICENCE_TEXTS.items():
+        for text in passages:
+            start = rng.randrange(50)
+            rows.append((len(rows), " ".join(words(rng, start) + [text] + words(rng, 30)), label, start))
+    found = licenses.scan_licences(spark.createDataFrame(rows, "doc_id long, text string, label string, start int")).collect()
+    for row, (_, _, label, start) in zip(sorted(found, key=lambda r: r.doc_id), rows):
+        spans = {span.label: span.first_word for span in row.spans}
+        assert label in row.labels.split(",") and spans[label] == start
+    clean = spark.createDataFrame([(1, "The software is free for any person, and the work comes with a copy of this notice.")], "doc_id long, text string")
+    assert licenses.scan_licences(clean).first().labels == ""
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + "same page " * 30
     pages = [(1, "u", long), (2, "u\n", long), (3, None, "short"), (4, "u", "short"), (5, "u", None), (6, "u", long + "é")]
@@ -225,6 +252,8 @@ def test_shards_are_even_and_gapless(spark):
     loads = placed.groupby("shard")["size"].sum()
     assert len(loads) == 10 and loads.max() < 1.02 * loads.min()
     assert all(sorted(own) == list(range(len(own))) for _, own in placed.groupby("shard")["slot"])
+    assert (placed["size"] == 2 * (placed["doc_id"] % 90) + 16).all()
+    assert (placed["text_crc32"] == [zlib.crc32(("é" * (i % 90)).encode()) for i in placed["doc_id"]]).all()
     grown = {r.virtual_slot: r.shard for r in slots.assign_slots(sizes, 11, first).collect()}
     weight = {r.virtual_slot: r.bytes for r in sizes.collect()}
     moved = sum(weight[r.virtual_slot] for r in first.collect() if grown[r.virtual_slot] != r.shard)
@@ -327,6 +356,36 @@ def test_empty_tables(spark, docs):
     jobs = [exact_dedup.duplicate_groups, near_dedup.near_duplicates, repeated_passages.remove_repeats, mixing.mix, licenses.scan_licences]
     for job in jobs:
         assert job(none).isEmpty()
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    assert toxicity.toxicity_scores(none, labels).isEmpty() and toxicity.drop_toxic(none, labels).isEmpty()
+    assert bpe.token_digests(none, bpe.default_ranks()).isEmpty()
+    vectors = spark.createDataFrame([], "vec_id long, vector array<double>")
+    assert vector_search.top_k(vectors, vectors).isEmpty()
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert warc.archived_pages(pages, warc.new_work_dir(spark, "test_archive")).isEmpty()
+
+
+def test_every_stage_of_the_pipeline_does_its_work(spark, tmp_path):
+    """Made-up documents: toxic ones, copies and near copies go, and the rest is mixed and encoded."""
+    rng = random.Random(12)
+    texts = [" ".join(words(rng, 80)) for _ in range(900)]
+    toxic = [f"{text} vilest" for text in texts[:150]]
+    near = [text + " changed" for text in texts[300:340]]
+    every = [*toxic, *texts[150:], *texts[150:300], *near]
+    rows = [(i, text, "en", "src1", len(text)) for i, text in enumerate(every)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(i, int(i < 150)) for i in range(900)], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    left = []
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path)).cache()
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"], name
+        left.append(docs.count())
+    assert left[:3] == [940, 790, 750]
+    assert abs(left[3] - 0.8 * 750) <= 1
+    encoded = corpus_pipeline.STAGES[4][1](spark, docs, str(tmp_path))
+    assert encoded.count() == left[3] and encoded.where(F.size("ids") < 80).isEmpty()
 
 
 def test_pipeline(spark):
