@@ -5,32 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.tables import saved
 from fundlens.runtime import cut_lineage
 
 
-def _smallest(links: DataFrame, least: Column) -> DataFrame:
-    """``a, least`` for each ``a``.
+def _with_least(links: DataFrame, least: Column) -> DataFrame:
+    """``links`` with the ``least`` of all links of their ``a``.
 
-    It is saved before it is joined to the links again, so that Spark can split
-    the join of a node with very many links over several tasks.
+    Both sides are dealt anew by node and a coin, so that Spark can split the join
+    of a node with very many links over several tasks.
     """
-    return saved(links.groupBy("a").agg(least.alias("least")), "smallest")
+    found = links.groupBy("a").agg(least.alias("least")).select("a", "least", F.explode(F.array(F.lit(0), F.lit(1))).alias("coin"))
+    return links.withColumn("coin", F.pmod(F.hash("b"), F.lit(2))).join(found, ["a", "coin"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest one, itself included."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = _smallest(both, F.least("a", F.min("b")))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    found = _with_least(both, F.least("a", F.min("b"))).where("b > a")
+    return found.select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = _smallest(down, F.min("b"))
-    moved = down.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.unionByName(least.withColumnRenamed("least", "b")).where("a != b").distinct()
+    found = _with_least(down, F.min("b"))
+    moved = found.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
+    return moved.unionByName(found.select("a", F.col("least").alias("b"))).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
