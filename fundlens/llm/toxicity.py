@@ -94,16 +94,19 @@ def marking_terms(examples: DataFrame, toxic: int, total: int) -> np.ndarray:
     word counts even if it mostly stands beside a more frequent one.
     """
 
+    def summed(terms: np.ndarray, n: np.ndarray, n_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        terms, at = np.unique(terms, return_inverse=True)
+        return terms, *(np.bincount(at, x, len(terms)).astype(np.int64) for x in (n, n_toxic))
+
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found, marks = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
         flags = batch["toxic"].to_numpy(zero_copy_only=False)
+        parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        # Summed run by run, so that the terms of a whole batch never lie in memory.
         for words, kinds in document_terms(batch["text"]):
-            for i, (first, end) in enumerate(zip(words.first[:-1], words.first[1:])):
-                own = np.unique(np.concatenate([k[first:end] for k in kinds]))
-                found.append(own)
-                marks.append(np.full(len(own), flags[words.row + i]))
-        terms, at, n = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-        n_toxic = np.bincount(at, np.concatenate(marks), len(terms)).astype(np.int64)
+            own = [np.unique(np.concatenate([k[first:end] for k in kinds])) for first, end in zip(words.first[:-1], words.first[1:])]
+            toxic = np.repeat(flags[words.row : words.row + len(own)], [len(terms) for terms in own])
+            parts.append(summed(np.concatenate(own), np.ones(len(toxic)), toxic))
+        terms, n, n_toxic = summed(*map(np.concatenate, zip(*parts)))
         return pa.record_batch([terms.view(np.int64), n, n_toxic], ["term", "n", "n_toxic"])
 
     counted = map_batches(examples.select("text", "toxic"), count, "term long, n long, n_toxic long")
