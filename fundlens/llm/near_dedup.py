@@ -19,6 +19,8 @@ If its texts turn out to differ too much, those other pairs are compared as well
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -41,6 +43,8 @@ LEAST_AGREEING = 83
 #: them is enough to join two groups.
 FINE_PARTS = 1024
 LEAST_FINE, SURELY_FINE = 773, 870
+#: So many fine signatures are made at once; each takes 8 KB until it is cut to eight bits a part.
+FINE_ROWS = 512
 CHUNK_TEXTS = 1024
 #: A text in more pairs than this is copied, so that several tasks share them.
 PAIRS_PER_COPY = 500
@@ -160,13 +164,12 @@ def overlap(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarra
     return shared / (int(one[1].sum() + two[1].sum()) - shared)
 
 
-def multisets(text: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    found = []
+def multisets(text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Shingles and their counts of each text, held for one run of texts at a time."""
     for words in batch_words(text):
         row, value, weight = weighted_shingles(words)
         edges = np.searchsorted(row, np.arange(1, len(words.first) - 1))
-        found += zip(np.split(value, edges), np.split(weight, edges))
-    return found
+        yield from zip(np.split(value, edges), np.split(weight, edges))
 
 
 def verified(pairs: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
@@ -184,7 +187,7 @@ def fine_sketches(contents: DataFrame) -> DataFrame:
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         sketches = []
-        for words in batch_words(batch["text"]):
+        for words in batch_words(batch["text"], most_rows=FINE_ROWS):
             parts = signatures(*weighted_shingles(words), len(words.first) - 1, FINE_PARTS)
             sketches += sketched(mix(parts.view(np.uint64)))
         return pa.record_batch([batch["node"], pa.array(sketches, pa.binary())], ["node", "sketch"])

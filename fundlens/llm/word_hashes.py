@@ -58,15 +58,17 @@ class Words:
     data: np.ndarray
 
 
-def batch_words(text: pa.Array, ends_word: np.ndarray = WHITE_SPACE, caseless: bool = False) -> Iterator[Words]:
-    """Words of each row of a string array, in runs of about SLICE_BYTES."""
+def batch_words(
+    text: pa.Array, ends_word: np.ndarray = WHITE_SPACE, caseless: bool = False, most_rows: int | None = None
+) -> Iterator[Words]:
+    """Words of each row of a string array, in runs of about SLICE_BYTES and at most ``most_rows`` rows."""
     text = pc.fill_null(text, "").cast(pa.large_binary())
     offsets = np.frombuffer(text.buffers()[1], dtype=np.int64)[text.offset : text.offset + len(text) + 1]
     data = np.frombuffer(text.buffers()[2] or b"", dtype=np.uint8)
     row = 0
     while row < len(text):
         stop = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1
-        stop = min(max(stop, row + 1), len(text))
+        stop = min(max(stop, row + 1), len(text), row + (most_rows or len(text)))
         yield _slice_words(row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row], ends_word, caseless)
         row = stop
 

@@ -71,7 +71,7 @@ def test_exact_groups(docs, rows):
 
 
 def test_near_groups_equal_pairwise_comparison(docs, rows):
-    sets = near_dedup.multisets(pa.array([r[1] for r in rows]))
+    sets = list(near_dedup.multisets(pa.array([r[1] for r in rows])))
     group = list(range(len(rows)))
     for i in range(len(rows)):
         for j in range(i):
@@ -99,7 +99,7 @@ def test_large_near_group_with_outliers(spark, monkeypatch, similarity, chunk, p
         for _ in range(i % 8):
             own[rng.randrange(120)] = f"new{rng.randrange(10**6)}"
         texts.append(" ".join(own))
-    sets = near_dedup.multisets(pa.array(texts))
+    sets = list(near_dedup.multisets(pa.array(texts)))
     group = list(range(400))
     for i in range(400):
         for j in range(i):
@@ -116,7 +116,7 @@ def test_signatures_estimate_weighted_similarity():
     texts = pa.array([" ".join(one), " ".join(one[:400] + two), "a " * 900, "a " * 600])
     batch = next(near_dedup.batch_words(texts))
     parts = near_dedup.signatures(*near_dedup.weighted_shingles(batch), 4, 1024)
-    sets = near_dedup.multisets(texts)
+    sets = list(near_dedup.multisets(texts))
     for i, j in ((0, 1), (2, 3)):
         assert abs((parts[i] == parts[j]).mean() - near_dedup.overlap(sets[i], sets[j])) < 0.06
 
