@@ -125,6 +125,12 @@ def log_return_expr(value: str = "close", keys: Sequence[str] = ("symbol",)) ->
     )
 
 
+def forward_return_expr(n: int, value: str = "close", keys: Sequence[str] = ("symbol",)) -> Column:
+    """Change from this row to the ``n``-th after it; NULL if either value is missing or zero."""
+    ahead = F.lead(value, n).over(by_symbol(keys))
+    return F.when((F.col(value) != 0) & (ahead != 0), ahead / F.col(value) - 1)
+
+
 def annualise(stddev: Column) -> Column:
     return stddev * F.lit(math.sqrt(TRADING_DAYS_PER_YEAR)) * F.lit(100.0)
 

@@ -19,6 +19,7 @@ from fundlens.operators import pages as P
 from fundlens.operators import ranking
 from fundlens.operators.cleaning import coerce_columns as type_columns
 from fundlens.operators.screening import range_screen
+from fundlens.operators.spells import value_spells
 from fundlens.runtime import cut_lineage, new_work_dir
 from fundlens.settings import CRAWL_RUN_DATE, CRITERIA, INDICATORS, PROFILES, RANKING_LIMIT, SCREEN_BOUNDS, Profile
 from fundlens.sources import sinks
@@ -251,6 +252,19 @@ def page_indicator_history(
     return sinks.read_partitioned(spark, path, typed.schema).select(*typed.columns)
 
 
+def indicator_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each fund's page showed for each indicator, and from when until when.
+
+    The order is that of the fetches, however late a page was stored. Addresses
+    that aren't fund pages are dropped before anything is parsed.
+    """
+    keys = fund_keys()
+    texts = P.extract_indicators(read_fund_pages(spark, tables_dir).where(keys["symbol"].isNotNull()))
+    values = F.array(*[F.struct(F.lit(c).alias("indicator"), F.col(c).alias("value")) for c in INDICATORS])
+    seen = texts.select(*[c.alias(n) for n, c in keys.items()], "fetched_at", "page_id", F.inline(values))
+    return value_spells(seen, ("category", "symbol", "indicator"))
+
+
 def universe_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per watched fund: latest usable page, completeness and price-history span."""
     records = complete_records(spark, tables_dir).select(

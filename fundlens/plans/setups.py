@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from fundlens.operators import bars as B
 from fundlens.operators import signals as S
 from fundlens.operators.latest import global_row_number
-from fundlens.operators.averages import log_return_expr, rolling_volatility_expr, with_ewma, with_sma, annual_volatility_agg
+from fundlens.operators.averages import (
+    annual_volatility_agg,
+    forward_return_expr,
+    log_return_expr,
+    rolling_volatility_expr,
+    with_ewma,
+    with_sma,
+)
 from fundlens.plans.fundamentals import backfill_rankings, screen_fundamentals
 from fundlens.runtime import cut_lineage
 from fundlens.settings import CROSSOVER, LARRY_WILLIAMS, PRICE_AS_OF, SNAPSHOT_RUN_DATE, VOLATILITY_PERIOD
@@ -219,7 +226,7 @@ def shortlist_signals(
     return ranked.join(report, "symbol", "left").select(*ranked.columns, "larry_williams", "ma_crossover", "annual_volatility")
 
 
-def _next_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def next_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(run_date, next_date) for every run date that has a later one; the window sees dates only."""
     dates = read_fund_snapshots(spark, tables_dir).select("run_date").distinct()
     return dates.select(
@@ -238,7 +245,7 @@ def shortlist_fund_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ranked = backfill_rankings(spark, tables_dir).select("run_date", "category", "symbol", "rank")
     # One row per weekly run, so the steps are broadcast.
-    held = ranked.join(F.broadcast(_next_runs(spark, tables_dir)), "run_date")
+    held = ranked.join(F.broadcast(next_runs(spark, tables_dir)), "run_date")
     # Only the held funds' bars are deduplicated, dropped in the scan tasks.
     bars = B.only_funds(read_price_bars(spark, tables_dir), held).withColumn(
         "symbol", B.strip_suffix(F.col("symbol"))
@@ -271,7 +278,7 @@ def shortlist_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("ret").alias("priced"),
         F.avg("ret").alias("mean_return"),
     )
-    rows = _next_runs(spark, tables_dir).join(per_run, "run_date", "left")
+    rows = next_runs(spark, tables_dir).join(per_run, "run_date", "left")
     # One row per weekly run, so the running product sees dates only.
     so_far = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
     growth = F.exp(F.sum(F.log1p(F.coalesce(F.col("mean_return"), F.lit(0.0)))).over(so_far))
@@ -294,15 +301,9 @@ def signal_forward_returns(spark: SparkSession, tables_dir: str, as_of: dt.date
     """Returns 5 and 21 rows after each day a setup fired."""
     aligned = aligned_bars(spark, tables_dir, as_of).select("symbol", "trade_date", "close")
     daily = S.with_daily_signals(S.with_averages(aligned))
-    w = Window.partitionBy("symbol").orderBy("trade_date")
-
-    def forward(n: int):
-        ahead = F.lead("close", n).over(w)
-        return F.when((F.col("close") != 0) & (ahead != 0), ahead / F.col("close") - 1)
-
     rows = daily.select(
         "symbol", "trade_date", "close", "larry_williams", "ma_crossover",
-        forward(5).alias("ret_5"), forward(21).alias("ret_21"),
+        forward_return_expr(5).alias("ret_5"), forward_return_expr(21).alias("ret_21"),
     )
     events = rows.select(
         "symbol", "trade_date", "close", "ret_5", "ret_21",
