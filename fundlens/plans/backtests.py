@@ -125,6 +125,19 @@ def signals_as_known(spark: SparkSession, tables_dir: str, as_of: dt.date = PRIC
     ).where("fired_then or fires_now").select("symbol", "trade_date", "setup", "fired_then", "fires_now", "close_then", "close_now")
 
 
+def with_prices(funds: DataFrame, bars: DataFrame) -> DataFrame:
+    """``funds`` with ``entry`` and ``exit``: the last valid closes of their suffixed
+    symbol on or before ``run_date`` and ``next_date``."""
+    suffixed = curate_bars(bars.where(F.col("symbol").endswith(EXCHANGE_SUFFIX))).where("quarantine_reason is null")
+    prices = suffixed.withColumn("symbol", B.strip_suffix(F.col("symbol")))
+    probes = funds.select("symbol", F.explode(F.array("run_date", "next_date")).alias("at")).where("at is not null")
+    quotes = B.as_of_close(probes, prices)
+    for date, price in (("run_date", "entry"), ("next_date", "exit")):
+        quote = quotes.select("symbol", F.col("at").alias(date), F.col("close").alias(price))
+        funds = funds.join(quote, ["symbol", date], "left")
+    return funds
+
+
 def screen_stage_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Returns until the next run of ranked, merely screened and rejected funds, per run date.
 
@@ -139,14 +152,8 @@ def screen_stage_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = typed.select(*fund, passed.alias("passed")).join(ranked, list(fund), "left")
     # One row per weekly run, so the steps are broadcast.
     steps = F.broadcast(next_runs(spark, tables_dir))
-    held = staged.join(steps, "run_date").select("run_date", "next_date", "symbol", F.coalesce("ranked", "passed").alias("stage"))
-
-    bars = read_price_bars(spark, tables_dir).where(F.col("symbol").endswith(EXCHANGE_SUFFIX))
-    prices = curate_bars(bars).where("quarantine_reason is null").withColumn("symbol", B.strip_suffix(F.col("symbol")))
-    probes = held.select("symbol", F.explode(F.array("run_date", "next_date")).alias("at"))
-    quotes = B.as_of_close(probes, prices)
-    for date, price in (("run_date", "entry"), ("next_date", "exit")):
-        held = held.join(quotes.select("symbol", F.col("at").alias(date), F.col("close").alias(price)), ["symbol", date], "left")
+    held = staged.join(steps, "run_date").select(*fund, "next_date", F.coalesce("ranked", "passed").alias("stage"))
+    held = with_prices(held, read_price_bars(spark, tables_dir))
     found = held.groupBy("run_date", "stage").agg(
         F.count(F.lit(1)).alias("funds"),
         F.count("entry").alias("priced"),
