@@ -10,6 +10,9 @@ apply each micro-batch with ``foreachBatch``:
 * bars: upsert deliveries into the bars ledger by (symbol, trade_date) and
   write the batch's invalid deliveries to ``quarantine/batch_id=<n>``.
 
+A batch takes new files up to a number of bytes. Each batch merges into the whole
+table, so many small files must not make many batches.
+
 Every write of a batch replaces what that batch id wrote before, and the
 upserts are idempotent, so a restart from the checkpoint that replays the last
 batch changes nothing.
@@ -41,6 +44,8 @@ RAW_TABLE_SCHEMA = T.StructType(
 #: Funds are dealt into so many partitions, so that a batch rewrites only those of its funds.
 RAW_TABLE_BUCKETS = 64
 RAW_TABLE = KeyedTable(RAW_TABLE_SCHEMA, ("category", "symbol", "bucket"), P.PAGE_ORDER, "bucket")
+#: Of stored files, which are compressed; a larger file is a batch of its own.
+BYTES_PER_BATCH = 1 << 30
 RAW_TABLE_COLUMNS = ("symbol", "category", *INDICATORS, "fetched_at", "page_id")
 
 
@@ -76,12 +81,12 @@ def start_pages_stream(
     table_root: str,
     rejects_root: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ):
     """Start the crawl ingest; it processes what is available and stops (``availableNow``)."""
     stream = (
         spark.readStream.schema(schemas.FUND_PAGES)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(source_dir)
     )
     return (
@@ -111,12 +116,12 @@ def start_bars_stream(
     ledger_root: str,
     quarantine_root: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ):
     """Start the feed ingest; it processes what is available and stops (``availableNow``)."""
     stream = (
         spark.readStream.schema(schemas.PRICE_BARS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(source_dir)
     )
     return (
