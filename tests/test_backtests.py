@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from fundlens.operators import signals as S
-from fundlens.operators.spells import value_spells
+from fundlens.operators.spells import day_spells, value_spells
 from fundlens.plans import backtests, crawl, fundamentals, setups
 from fundlens.plans.curation import curate_bars
 from fundlens.settings import INDICATORS
@@ -165,6 +165,14 @@ def test_spells_within_and_across_days(spark):
     assert value_spells(seen.limit(0), ["symbol"]).collect() == []
 
 
+def test_a_busy_key_meets_other_days_as_two_rows_a_day(spark):
+    rng, start = np.random.default_rng(5), dt.datetime(2024, 3, 1)
+    rows = [("A", start + dt.timedelta(minutes=int(m)), i, str(rng.integers(3))) for i, m in enumerate(rng.integers(0, 5 * 1440, 2000))]
+    seen = spark.createDataFrame(rows, "symbol string, fetched_at timestamp_ntz, page_id long, value string")
+    assert day_spells(seen, ["symbol"]).where("_inside IS NULL").count() == 2 * 5
+    assert collected(value_spells(seen, ["symbol"]).collect()) == spells([((r[0],), *r[1:]) for r in rows])
+
+
 def test_change_log_of_stored_pages(spark, sf_small):
     seen = []
     for r in crawl.extract_indicators(spark, sf_small).collect():
