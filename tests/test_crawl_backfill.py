@@ -43,6 +43,37 @@ def test_backfill_rerun_replaces_folders(spark, sf_small, tmp_path):
     assert first == again
 
 
+def test_backfill_parses_each_page_once(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    from fundlens import schemas
+    from fundlens.operators import pages as P
+    from tests.test_pages import VALUES, render
+
+    # Pages made up for the test: three funds fetched on four days.
+    funds, start = ["AAAA11", "BBBB11", "CCCC11"], dt.datetime(2024, 3, 1, 18)
+    rows = [
+        (4 * i + d, f"https://funds.example/fiagros/{fund}", start + dt.timedelta(d), start, 200, render(VALUES))
+        for i, fund in enumerate(funds) for d in range(4)
+    ]
+    spark.createDataFrame(rows, schemas.FUND_PAGES).write.parquet(f"{tmp_path}/fund_pages.parquet")
+    spark.createDataFrame([(1, "fiagros", funds, start)], schemas.WATCHLISTS).write.parquet(f"{tmp_path}/watchlists.parquet")
+    parsed, extract_texts = spark.sparkContext.accumulator(0), P.extract_texts
+
+    def counted(pages):
+        def count(batches):
+            for batch in batches:
+                parsed.add(batch.num_rows)
+                yield batch
+
+        texts = extract_texts(pages)
+        return texts.mapInArrow(count, texts.schema)
+
+    monkeypatch.setattr(P, "extract_texts", counted)
+    crawl.crawl_screen_backfill(spark, str(tmp_path), root=f"{tmp_path}/backfill").collect()
+    assert parsed.value == len(rows)
+
+
 def test_as_of_pages_equals_daily_selection(spark):
     import datetime as dt
 
